@@ -95,7 +95,7 @@ def parse_date(
     as a job without error handling would; otherwise it becomes null.
     """
     c = col_of(c)
-    parsed = F.coalesce(*[F.try_to_date(c, F.lit(fmt)) for fmt in formats])
+    parsed = F.coalesce(*[F.try_to_date(c, fmt) for fmt in formats])
     if strict:
         return F.when(c.isNotNull() & parsed.isNull(), F.raise_error(F.concat(F.lit("unparseable date: "), c))).otherwise(parsed)
     return parsed

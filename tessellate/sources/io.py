@@ -208,7 +208,7 @@ def write_results(results: Mapping[str, tuple[DataFrame, Sequence[str]]], path:
     )
 
 
-def _order_window(cols: Sequence[str]):
+def _order_window(cols: Sequence[str | Column]):
     from pyspark.sql import Window
 
-    return Window.orderBy(*[F.col(c) for c in cols])
+    return Window.orderBy(*[F.col(c) if isinstance(c, str) else c for c in cols])
