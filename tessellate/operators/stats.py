@@ -131,37 +131,45 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str], names: tuple[str, str
     return wide.select(F.explode(F.array(*cells)).alias("_c")).select("_c.*")
 
 
+def normality_statistic(n: int, g1: float | None, g2: float | None) -> float | None:
+    """K^2 from the sample size and population skewness / excess kurtosis."""
+    if n is None or n < 8 or g1 is None or g2 is None or math.isnan(g1) or math.isnan(g2):
+        return None
+    y = g1 * math.sqrt((n + 1) * (n + 3) / (6.0 * (n - 2)))
+    beta2 = 3.0 * (n * n + 27 * n - 70) * (n + 1) * (n + 3) / ((n - 2) * (n + 5) * (n + 7) * (n + 9))
+    w2 = math.sqrt(2.0 * (beta2 - 1)) - 1
+    delta = 1.0 / math.sqrt(math.log(math.sqrt(w2)))
+    alpha_s = math.sqrt(2.0 / (w2 - 1))
+    z1 = delta * math.asinh(y / alpha_s)
+    eb2 = 3.0 * (n - 1) / (n + 1)
+    vb2 = 24.0 * n * (n - 2) * (n - 3) / ((n + 1) * (n + 1) * (n + 3) * (n + 5))
+    x = (g2 + 3.0 - eb2) / math.sqrt(vb2)
+    sqrt_b1 = 6.0 * (n * n - 5 * n + 2) / ((n + 7) * (n + 9)) * math.sqrt(6.0 * (n + 3) * (n + 5) / (n * (n - 2) * (n - 3)))
+    a = 6.0 + 8.0 / sqrt_b1 * (2.0 / sqrt_b1 + math.sqrt(1 + 4.0 / (sqrt_b1 * sqrt_b1)))
+    denom = 1 + x * math.sqrt(2.0 / (a - 4.0))
+    if denom == 0:
+        return None
+    term = (1 - 2.0 / a) / denom
+    cube = math.copysign(abs(term) ** (1.0 / 3.0), term)
+    z2 = (1 - 2.0 / (9.0 * a) - cube) / math.sqrt(2.0 / (9.0 * a))
+    return z1 * z1 + z2 * z2
+
+
 def normality_test(df: DataFrame, col: str | Column, alpha: float = 0.05) -> DataFrame:
     """D'Agostino-Pearson K^2 omnibus test from population skewness and
     excess kurtosis (D'Agostino and Pearson 1973; Anscombe and Glynn 1983).
-    Needs ``n >= 8``; below that the statistic is null and nothing is rejected."""
+
+    The moments are one distributed aggregate; the closed-form statistic is
+    then evaluated on that single row. Needs ``n >= 8``; below that the
+    statistic is null and nothing is rejected.
+    """
     values = df.select(col_of(col).cast("double").alias("v")).filter(F.col("v").isNotNull())
-    m = values.agg(F.count(F.lit(1)).alias("n"), F.skewness("v").alias("g1"), F.kurtosis("v").alias("g2"))
-    n = F.col("n").cast("double")
-    g1, g2 = F.col("g1"), F.col("g2")
-    y = g1 * F.sqrt((n + 1) * (n + 3) / (6.0 * (n - 2)))
-    beta2 = 3.0 * (n * n + 27 * n - 70) * (n + 1) * (n + 3) / ((n - 2) * (n + 5) * (n + 7) * (n + 9))
-    w2 = F.sqrt(2.0 * (beta2 - 1)) - 1
-    delta = 1.0 / F.sqrt(F.log(F.sqrt(w2)))
-    alpha_s = F.sqrt(2.0 / (w2 - 1))
-    z1 = delta * F.asinh(y / alpha_s)
-    eb2 = 3.0 * (n - 1) / (n + 1)
-    vb2 = 24.0 * n * (n - 2) * (n - 3) / ((n + 1) * (n + 1) * (n + 3) * (n + 5))
-    x = (g2 + 3.0 - eb2) / F.sqrt(vb2)
-    sqrt_b1 = 6.0 * (n * n - 5 * n + 2) / ((n + 7) * (n + 9)) * F.sqrt(6.0 * (n + 3) * (n + 5) / (n * (n - 2) * (n - 3)))
-    a = 6.0 + 8.0 / sqrt_b1 * (2.0 / sqrt_b1 + F.sqrt(1 + 4.0 / (sqrt_b1 * sqrt_b1)))
-    term = (1 - 2.0 / a) / (1 + x * F.sqrt(2.0 / (a - 4.0)))
-    cube = F.signum(term) * F.pow(F.abs(term), 1.0 / 3.0)
-    z2 = (1 - 2.0 / (9.0 * a) - cube) / F.sqrt(2.0 / (9.0 * a))
-    k2 = z1 * z1 + z2 * z2
-    ok = (F.col("n") >= 8) & g1.isNotNull() & g2.isNotNull() & ~F.isnan(g1) & ~F.isnan(g2)
-    stat = F.when(ok, k2)
-    p = F.when(ok, F.exp(-k2 / 2.0))
-    return m.select(
-        F.col("n").cast("bigint").alias("n"),
-        stat.alias("statistic"),
-        p.alias("p_value"),
-        F.coalesce(p < F.lit(alpha), F.lit(False)).alias("reject"),
+    m = values.agg(F.count(F.lit(1)).alias("n"), F.skewness("v").alias("g1"), F.kurtosis("v").alias("g2")).first()
+    k2 = normality_statistic(m["n"], m["g1"], m["g2"])
+    p = math.exp(-k2 / 2.0) if k2 is not None else None
+    return df.sparkSession.createDataFrame(
+        [(int(m["n"]), k2, p, bool(p is not None and p < alpha))],
+        "n bigint, statistic double, p_value double, reject boolean",
     )
 
 
