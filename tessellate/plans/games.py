@@ -33,7 +33,7 @@ def _games(spark: SparkSession, base_dir: str, *cols: str) -> DataFrame:
     return clean_games(table(spark, base_dir, "game_titles").select(*cols))
 
 
-# DuckDB form of the cleaning, used by the reference queries below.
+# DuckDB form of the cleaning, shared by the SQL forms of the queries below.
 CLEAN_GAMES_SQL = r"""
 WITH typed AS (
   SELECT Rank, Platform, Genre, Publisher, Year,
