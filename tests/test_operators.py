@@ -128,3 +128,29 @@ def test_match_mentions_literal(spark):
     docs = spark.createDataFrame([("Halvard & Sons rock",), ("nothing",), (None,)], "t string")
     terms = spark.createDataFrame([("halvard & sons",), ("a.c",)], "term string")
     assert [r.t for r in A.match_mentions(docs, terms, "t", "term").collect()] == ["Halvard & Sons rock"]
+
+
+def _brute_knn(train, queries, k):
+    out = {}
+    for qk, qv in queries:
+        near = sorted(train, key=lambda t: (math.dist(t[1], qv), t[0]))[:k]
+        labels = [t[2] for t in near]
+        out[qk] = max(sorted(set(labels)), key=labels.count)
+    return out
+
+
+def test_knn_exact_on_odd_points(spark):
+    from tessellate.operators.models import knn_classify
+
+    train = [(i, (0.0, 0.0, 1.0), i % 2) for i in range(1, 40)]  # one hot duplicated point
+    train += [(100 + i, (i / 10.0, (i * 7 % 10) / 10.0, float(i % 2)), (i // 3) % 2) for i in range(30)]
+    train += [(500, (9.0, 9.0, 0.0), 1)]  # a lone far point
+    queries = [(1000, (0.0, 0.0, 1.0)), (1001, (0.05, 0.0, 1.0)), (1002, (8.0, 8.0, 0.0)),
+               (1003, (0.5, 0.5, 0.0)), (1004, (-3.0, 2.0, 1.0))]
+    cols = ["a", "b", "c"]
+    tdf = spark.createDataFrame([(k, *v, y) for k, v, y in train], "id long, a double, b double, c double, y int")
+    qdf = spark.createDataFrame([(k, *v) for k, v in queries], "id long, a double, b double, c double")
+    got = {r.id: r.predicted for r in knn_classify(tdf, qdf, cols, "y", "id", k=5).collect()}
+    assert got == _brute_knn(train, queries, 5)
+    few = knn_classify(tdf.limit(3), qdf, cols, "y", "id", k=5).collect()
+    assert len(few) == len(queries)
