@@ -154,3 +154,10 @@ def test_knn_exact_on_odd_points(spark):
     assert got == _brute_knn(train, queries, 5)
     few = knn_classify(tdf.limit(3), qdf, cols, "y", "id", k=5).collect()
     assert len(few) == len(queries)
+
+
+def test_break_even_sides(spark):
+    df = spark.createDataFrame([("a", 10.0, 15.0, "Drama"), ("b", 10.0, 10.0, "Comedy"), ("c", 10.0, 4.0, "Drama"), ("d", None, 3.0, "War")],
+                               "title string, budget double, revenue double, genre string")
+    rows = {r.title: (r.profit, r.side, r.genre) for r in X.break_even(df, "budget", "revenue", keep=["title", "genre"]).collect()}
+    assert rows == {"a": (5.0, 1, "Drama"), "b": (0.0, 0, "Comedy"), "c": (-6.0, -1, "Drama")}

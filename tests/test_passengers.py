@@ -118,3 +118,14 @@ def test_fare_curve_is_monotone(spark, sf):
     assert len(probs) == 300
     diffs = np.diff(probs)
     assert (diffs >= 0).all() or (diffs <= 0).all()
+
+
+def test_model_comparison_beats_majority(spark, sf):
+    table, fitted = P.passenger_model_comparison_fit(spark, sf)
+    rows = {r.model: r.accuracy for r in table.collect()}
+    assert set(rows) == {"logistic_regression", "decision_tree", "random_forest", "gradient_boosting", "svm_rbf", "knn_5"}
+    labels = [r.Survived for r in spark.read.parquet(f"{sf}/passengers.parquet").filter("Survived IS NOT NULL").collect()]
+    majority = max(labels.count(0), labels.count(1)) / len(labels)
+    for name, acc in rows.items():
+        assert majority - 0.01 <= acc <= 1.0, (name, acc, majority)
+    assert set(fitted) >= {"logistic_regression", "svm_rbf"}
