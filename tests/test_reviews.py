@@ -118,3 +118,12 @@ def test_score_table_law(spark, sf):
 def test_model_save_reload(spark, sf, tmp_out):
     row = R.model_save_reload(spark, sf, folder=tmp_out + "/model").first()
     assert row.rows > 0 and row.mismatches == 0
+
+
+def test_encode_decode_join_path_matches_map_path(spark, sf):
+    corpus = T.clean_corpus(spark.read.parquet(f"{sf}/reviews.parquet"), "review_text")
+    vocab = R.review_vocabulary(spark, sf)
+    by_map = T.encode_sequences(corpus, vocab, 20)
+    by_join = T.encode_sequences(corpus, vocab, 20, map_limit=0)
+    assert sorted(by_map.collect()) == sorted(by_join.collect())
+    assert sorted(T.decode_sequences(by_map, vocab).collect()) == sorted(T.decode_sequences(by_map, vocab, map_limit=0).collect())
