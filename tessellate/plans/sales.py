@@ -143,14 +143,53 @@ FROM (SELECT CAST(InvoiceDate AS DATE) AS day,
 """
 
 
-def sales_report_sections(spark: SparkSession, base_dir: str, k: int = 5) -> dict[str, tuple[DataFrame, list[str]]]:
-    """The five titled sections of the sales job, each with its row order."""
+def _shared_aggregates(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
+    lines = _lines(spark, base_dir, "InvoiceNo", "Description", "Quantity", "UnitPrice")
+    per_invoice = lines.groupBy("InvoiceNo").agg(
+        F.sum("Quantity").alias("items"), F.sum(line_amount("Quantity", "UnitPrice")).alias("cost")
+    )
+    per_product = lines.groupBy("Description").agg(
+        F.sum("Quantity").cast("bigint").alias("TotalSold"), F.count_distinct("InvoiceNo").alias("InvoiceCount")
+    )
+    return per_invoice, per_product
+
+
+def sales_report_sections(
+    spark: SparkSession, base_dir: str, k: int = 5, shared: tuple[DataFrame, DataFrame] | None = None
+) -> dict[str, tuple[DataFrame, list[str]]]:
+    """The five titled sections of the sales job, each with its row order.
+
+    The two invoice sections share one per-invoice aggregate and the two
+    product sections one per-description aggregate; pass ``shared`` (for
+    example persisted copies) to compute each of them only once.
+    """
+    per_invoice, per_product = shared or _shared_aggregates(spark, base_dir)
+    lines = _lines(spark, base_dir, "Quantity", "UnitPrice", "CustomerID")
+    per_customer = lines.filter(F.col("CustomerID").isNotNull()).groupBy("CustomerID").agg(
+        F.round(F.sum(line_amount("Quantity", "UnitPrice")), 2).alias("_rev")
+    )
+    top_inv = ranked_top(
+        per_invoice.select("InvoiceNo", F.round("cost", 2).alias("_t")), [F.col("_t").desc(), F.col("InvoiceNo").asc()], k
+    ).select("rank", "InvoiceNo", F.col("_t").cast("double").alias("InvoiceTotal"))
+    top_qty = ranked_top(
+        per_product.select("Description", "TotalSold"), [F.col("TotalSold").desc(), F.col("Description").asc_nulls_first()], k
+    )
+    top_cnt = ranked_top(
+        per_product.select("Description", "InvoiceCount"), [F.col("InvoiceCount").desc(), F.col("Description").asc_nulls_first()], k
+    )
+    means = per_invoice.agg(
+        exact_mean(F.sum("items"), F.nullif(F.count(F.lit(1)), F.lit(0)), 2).alias("AvgItemsPerInvoice"),
+        exact_mean(F.sum("cost"), F.nullif(F.count(F.lit(1)), F.lit(0)), 2).alias("AvgCostPerInvoice"),
+    )
+    top_cust = ranked_top(per_customer, [F.col("_rev").desc(), F.col("CustomerID").asc()], k).select(
+        "rank", "CustomerID", F.col("_rev").cast("double").alias("Revenue")
+    )
     return {
-        "Top invoices by total value": (invoice_top_totals(spark, base_dir, k), ["rank"]),
-        "Top products by quantity sold": (product_top_quantity(spark, base_dir, k), ["rank"]),
-        "Top products by number of invoices": (product_top_invoices(spark, base_dir, k), ["rank"]),
-        "Mean items and cost per invoice": (invoice_mean_totals(spark, base_dir), ["AvgItemsPerInvoice"]),
-        "Top customers by revenue": (customer_top_revenue(spark, base_dir, k), ["rank"]),
+        "Top invoices by total value": (top_inv, ["rank"]),
+        "Top products by quantity sold": (top_qty, ["rank"]),
+        "Top products by number of invoices": (top_cnt, ["rank"]),
+        "Mean items and cost per invoice": (means, ["AvgItemsPerInvoice"]),
+        "Top customers by revenue": (top_cust, ["rank"]),
     }
 
 
@@ -185,5 +224,14 @@ def sales_report(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
 
 
 def write_sales_report(spark: SparkSession, base_dir: str, out_dir: str, k: int = 5) -> None:
-    """Run the sales job and write its sections together as one titled report."""
-    write_results(sales_report_sections(spark, base_dir, k), out_dir)
+    """Run the sales job and write its sections together as one titled report.
+
+    The per-invoice and per-description aggregates are persisted while the
+    report is written, so the table is aggregated three times, not five.
+    """
+    per_invoice, per_product = (df.persist() for df in _shared_aggregates(spark, base_dir))
+    try:
+        write_results(sales_report_sections(spark, base_dir, k, shared=(per_invoice, per_product)), out_dir)
+    finally:
+        per_invoice.unpersist()
+        per_product.unpersist()

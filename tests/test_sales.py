@@ -25,3 +25,15 @@ def test_sales_report_sections(spark, sf, tmp_out):
     sales.write_sales_report(spark, sf, tmp_out)
     text = spark.read.text(tmp_out).collect()
     assert any("Top invoices by total value" in r.value for r in text)
+
+
+def test_report_sections_equal_standalone_queries(spark, sf):
+    sections = sales.sales_report_sections(spark, sf)
+    standalone = [
+        sales.invoice_top_totals, sales.product_top_quantity, sales.product_top_invoices,
+        sales.invoice_mean_totals, sales.customer_top_revenue,
+    ]
+    for (df, _), fn in zip(sections.values(), standalone):
+        assert df.columns == fn(spark, sf).columns
+        assert sorted(df.collect()) == sorted(fn(spark, sf).collect())
+
