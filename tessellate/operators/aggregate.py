@@ -158,11 +158,19 @@ def share_of_total(df: DataFrame, key: str, value: str | Column, top: int | None
     return out.limit(top) if top else out
 
 
-def match_mentions(docs: DataFrame, terms: DataFrame, text: str, term: str) -> DataFrame:
+# Most terms match_mentions will broadcast; the list is counted first.
+MAX_MENTION_TERMS = 10_000
+
+
+def match_mentions(docs: DataFrame, terms: DataFrame, text: str, term: str, max_terms: int = MAX_MENTION_TERMS) -> DataFrame:
     """Theta join: each document matches every term its text contains,
     ignoring case and word boundaries; a term is a literal, never a pattern.
-    Null text never matches. ``terms`` must be small (it is broadcast)."""
+    Null text never matches. The term list is broadcast, so its size is
+    checked first and a list longer than ``max_terms`` is refused."""
     t = terms.select(F.col(term).alias("_term")).distinct()
+    n = t.limit(max_terms + 1).count()
+    if n > max_terms:
+        raise ValueError(f"{n} terms exceed the broadcast limit of {max_terms}")
     cond = F.contains(F.lower(F.col(text)), F.lower(F.col("_term")))
     return docs.filter(F.col(text).isNotNull()).join(F.broadcast(t), cond).withColumnRenamed("_term", term)
 

@@ -100,6 +100,20 @@ SELECT Genre, SUM(Global_Sales) AS total_sales FROM games GROUP BY Genre ORDER B
 """
 
 
+def games_sales_by_platform_genre(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Total global sales per platform and genre, largest first."""
+    g = _games(spark, base_dir, "Platform", "Genre", "Year", "Global_Sales")
+    return grouped_sum(
+        g, ["Platform", "Genre"], {"total_sales": "Global_Sales"},
+        order=[F.col("total_sales").desc(), F.col("Platform"), F.col("Genre")],
+    )
+
+
+GAMES_SALES_BY_PLATFORM_GENRE_SQL = CLEAN_GAMES_SQL + """
+SELECT Platform, Genre, SUM(Global_Sales) AS total_sales FROM games GROUP BY Platform, Genre ORDER BY total_sales DESC
+"""
+
+
 def games_top_publishers(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` publishers with the largest global sales (null publisher left out)."""
     g = _games(spark, base_dir, "Publisher", "Year", "Global_Sales").filter(F.col("Publisher").isNotNull())

@@ -154,6 +154,39 @@ def _shared_aggregates(spark: SparkSession, base_dir: str) -> tuple[DataFrame, D
     return per_invoice, per_product
 
 
+def invoice_daily_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lines and revenue per calendar day of sale (the batch form of the
+    incremental daily revenue job), in date order."""
+    lines = _lines(spark, base_dir, "InvoiceDate", "Quantity", "UnitPrice")
+    per_day = lines.groupBy(F.to_date("InvoiceDate").alias("day")).agg(
+        F.count(F.lit(1)).alias("lines"), F.sum(line_amount("Quantity", "UnitPrice")).alias("_rev")
+    )
+    return per_day.select("day", "lines", F.round("_rev", 2).cast("double").alias("revenue")).orderBy("day")
+
+
+INVOICE_DAILY_REVENUE_SQL = """
+SELECT CAST(InvoiceDate AS DATE) AS day, COUNT(*) AS lines,
+       CAST(ROUND(SUM(CAST(Quantity AS DECIMAL(12,0)) * CAST(CAST(UnitPrice AS VARCHAR) AS DECIMAL(24,6))), 2) AS DOUBLE) AS revenue
+FROM invoice_lines GROUP BY 1 ORDER BY 1
+"""
+
+
+def product_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Revenue per product description (null is a group), largest first."""
+    lines = _lines(spark, base_dir, "Description", "Quantity", "UnitPrice")
+    per = lines.groupBy("Description").agg(F.sum(line_amount("Quantity", "UnitPrice")).alias("_rev"))
+    return per.select("Description", F.round("_rev", 2).cast("double").alias("revenue")).orderBy(
+        F.col("revenue").desc(), F.col("Description").asc_nulls_first()
+    )
+
+
+PRODUCT_REVENUE_SQL = """
+SELECT Description,
+       CAST(ROUND(SUM(CAST(Quantity AS DECIMAL(12,0)) * CAST(CAST(UnitPrice AS VARCHAR) AS DECIMAL(24,6))), 2) AS DOUBLE) AS revenue
+FROM invoice_lines GROUP BY Description ORDER BY revenue DESC, Description ASC NULLS FIRST
+"""
+
+
 def sales_report_sections(
     spark: SparkSession, base_dir: str, k: int = 5, shared: tuple[DataFrame, DataFrame] | None = None
 ) -> dict[str, tuple[DataFrame, list[str]]]:

@@ -14,6 +14,7 @@ CASES = [
     (games.games_sales_by_genre, games.GAMES_SALES_BY_GENRE_SQL),
     (games.games_top_publishers, games.GAMES_TOP_PUBLISHERS_SQL),
     (games.games_region_totals, games.GAMES_REGION_TOTALS_SQL),
+    (games.games_sales_by_platform_genre, games.GAMES_SALES_BY_PLATFORM_GENRE_SQL),
     (air.air_city_mean_pm25, air.AIR_CITY_MEAN_PM25_SQL),
     (air.air_monthly_mean, air.AIR_MONTHLY_MEAN_SQL),
     (air.air_null_counts, air.AIR_NULL_COUNTS_SQL),

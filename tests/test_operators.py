@@ -161,3 +161,12 @@ def test_break_even_sides(spark):
                                "title string, budget double, revenue double, genre string")
     rows = {r.title: (r.profit, r.side, r.genre) for r in X.break_even(df, "budget", "revenue", keep=["title", "genre"]).collect()}
     assert rows == {"a": (5.0, 1, "Drama"), "b": (0.0, 0, "Comedy"), "c": (-6.0, -1, "Drama")}
+
+
+def test_match_mentions_refuses_unbounded_terms(spark):
+    import pytest
+
+    docs = spark.createDataFrame([("a",)], "t string")
+    terms = spark.range(5).selectExpr("CAST(id AS STRING) AS term")
+    with pytest.raises(ValueError):
+        A.match_mentions(docs, terms, "t", "term", max_terms=3)

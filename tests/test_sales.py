@@ -11,6 +11,8 @@ CASES = [
     (sales.customer_top_revenue, sales.CUSTOMER_TOP_REVENUE_SQL),
     (sales.invoice_monthly_counts, sales.INVOICE_MONTHLY_COUNTS_SQL),
     (sales.invoice_revenue_summary, sales.INVOICE_REVENUE_SUMMARY_SQL),
+    (sales.invoice_daily_revenue, sales.INVOICE_DAILY_REVENUE_SQL),
+    (sales.product_revenue, sales.PRODUCT_REVENUE_SQL),
 ]
 
 
