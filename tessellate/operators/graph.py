@@ -7,18 +7,21 @@ from pyspark.sql import functions as F
 
 
 def weighted_degree(
-    edges: DataFrame, threshold: float = 0.6, src: str = "src", dst: str = "dst", weight: str = "weight"
+    edges: DataFrame, threshold: float = 0.6, src: str = "src", dst: str = "dst", weight: str = "weight",
+    exact_scale: int | None = None,
 ) -> DataFrame:
     """Sum of kept edge weights at each node.
 
     Edges with ``weight >= threshold`` add their weight to both ends (a
     self-loop adds twice; repeated or reversed edges add again); null
-    weights are never kept and nodes without a kept edge are absent. The
-    filter runs before the explode and the sum is partially aggregated in
+    weights are never kept and nodes without a kept edge are absent. With
+    ``exact_scale`` the weights are summed as decimals of that scale, so
+    equal degrees stay exactly equal. The filter runs before the explode and the sum is partially aggregated in
     each task, so hub nodes do not concentrate raw edges in one reducer.
     """
     kept = edges.filter(F.col(weight) >= F.lit(threshold)).select(src, dst, weight)
-    ends = kept.select(F.explode(F.array(F.col(src), F.col(dst))).alias("node"), F.col(weight).alias("_w"))
+    w = F.col(weight).cast(f"decimal(20,{exact_scale})") if exact_scale is not None else F.col(weight)
+    ends = kept.select(F.explode(F.array(F.col(src), F.col(dst))).alias("node"), w.alias("_w"))
     return ends.groupBy("node").agg(F.sum("_w").alias("degree"))
 
 

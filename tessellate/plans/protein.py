@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tessellate.operators.graph import above_average_nodes, weighted_degree
 from tessellate.sources.io import table, write_delimited
@@ -10,9 +11,17 @@ from tessellate.sources.io import table, write_delimited
 DEFAULT_THRESHOLD = 0.6
 
 
+# Interaction weights carry six decimals; degrees are summed exactly at that scale.
+WEIGHT_SCALE = 6
+
+
+def _exact_degrees(spark: SparkSession, base_dir: str, t: float) -> DataFrame:
+    return weighted_degree(table(spark, base_dir, "protein_edges"), t, exact_scale=WEIGHT_SCALE)
+
+
 def protein_weighted_degree(spark: SparkSession, base_dir: str, t: float = DEFAULT_THRESHOLD) -> DataFrame:
     """Sum of kept interaction weights (``weight >= t``) at each protein."""
-    return weighted_degree(table(spark, base_dir, "protein_edges"), t)
+    return _exact_degrees(spark, base_dir, t).select("node", F.col("degree").cast("double").alias("degree"))
 
 
 PROTEIN_WEIGHTED_DEGREE_SQL = """
@@ -24,8 +33,13 @@ GROUP BY node
 
 
 def protein_hub_nodes(spark: SparkSession, base_dir: str, t: float = DEFAULT_THRESHOLD) -> DataFrame:
-    """Proteins whose weighted degree is strictly above the global mean degree."""
-    return above_average_nodes(protein_weighted_degree(spark, base_dir, t))
+    """Proteins whose weighted degree is strictly above the global mean degree.
+
+    Degrees and their mean are compared as exact decimals, so when every
+    degree is equal no node is above the mean.
+    """
+    hubs = above_average_nodes(_exact_degrees(spark, base_dir, t))
+    return hubs.select("node", F.col("degree").cast("double").alias("degree"))
 
 
 PROTEIN_HUB_NODES_SQL = f"""

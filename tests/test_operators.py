@@ -170,3 +170,11 @@ def test_match_mentions_refuses_unbounded_terms(spark):
     terms = spark.range(5).selectExpr("CAST(id AS STRING) AS term")
     with pytest.raises(ValueError):
         A.match_mentions(docs, terms, "t", "term", max_terms=3)
+
+
+def test_equal_degrees_have_no_hub(spark):
+    # A triangle whose edges all weigh 0.1, three times over: every degree is 0.6.
+    edges = spark.createDataFrame([(1, 2, 0.1), (2, 3, 0.1), (3, 1, 0.1)] * 3, "src long, dst long, weight double")
+    deg = G.weighted_degree(edges, 0.0, exact_scale=6)
+    assert len({r.degree for r in deg.collect()}) == 1
+    assert G.above_average_nodes(deg).count() == 0
