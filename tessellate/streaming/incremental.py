@@ -7,7 +7,8 @@ Three patterns cover every incremental job here:
   job's folder; each micro-batch's changed totals are upserted into a
   persistent table as partition ``batch=<id>``, overwritten on replay, so a
   restart neither loses nor double-counts rows. The current table is the
-  latest row per key.
+  latest row per key; :func:`compact_totals` commits snapshots of it so
+  readers only merge the batches written since the last snapshot.
 * **Exactly-once append** (:func:`run_append`): the file sink records each
   committed batch in its own log, and readers of the folder see only
   committed files.
@@ -95,17 +96,52 @@ def run_keyed_totals(
     _run(writer, until_idle)
 
 
+def _committed_snapshot(spark: SparkSession, folder: str) -> int | None:
+    try:
+        return spark.read.parquet(f"{folder}/snapshot_commits").agg(F.max("upto")).first()[0]
+    except Exception:
+        return None
+
+
 def current_totals(spark: SparkSession, folder: str, keys: Sequence[str], values: Sequence[str], schema: T.StructType) -> DataFrame:
-    """The totals table: for each key the row of its latest batch."""
-    path = f"{folder}/updates"
+    """The totals table: for each key the row of its latest batch.
+
+    Reads the latest committed snapshot plus only the batches after it, so
+    the cost does not grow with the age of the job.
+    """
+    upd_schema = T.StructType([*schema.fields, T.StructField("batch", T.LongType())])
     try:
-        updates = spark.read.schema(T.StructType([*schema.fields, T.StructField("batch", T.LongType())])).parquet(path)
+        updates = spark.read.schema(upd_schema).parquet(f"{folder}/updates")
     except Exception:
         return spark.createDataFrame([], schema)
+    snap = _committed_snapshot(spark, folder)
+    if snap is not None:
+        base = spark.read.schema(upd_schema).parquet(f"{folder}/snapshots/upto={snap}")
+        updates = base.unionByName(updates.filter(F.col("batch") > F.lit(snap)))
     latest = updates.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch")).alias("_v"))
     return latest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
 
 
+def compact_totals(spark: SparkSession, folder: str, keys: Sequence[str], values: Sequence[str], schema: T.StructType) -> None:
+    """Write the current totals as a snapshot and commit it.
+
+    The snapshot is visible only after its number is appended to
+    ``snapshot_commits``, so a crash while writing leaves the previous
+    snapshot in force. Re-running is harmless: it rewrites the same snapshot.
+    """
+    try:
+        last = spark.read.parquet(f"{folder}/updates").agg(F.max("batch")).first()[0]
+    except Exception:
+        return
+    if last is None or last == _committed_snapshot(spark, folder):
+        return
+    totals = current_totals(spark, folder, keys, values, schema)
+    totals.withColumn("batch", F.lit(int(last)).cast("long")).write.mode("overwrite").parquet(
+        f"{folder}/snapshots/upto={int(last)}"
+    )
+    spark.createDataFrame([(int(last),)], "upto long").write.mode("append").parquet(f"{folder}/snapshot_commits")
+
+
 # ---------------------------------------------------------------- exactly-once append
 
 

@@ -19,6 +19,7 @@ from tessellate.operators.text import _raw_word_pieces
 from tessellate.functions.scalars import strip_control
 from tessellate.plans import films
 from tessellate.streaming.incremental import (
+    compact_totals,
     current_totals,
     current_version,
     job_folder,
@@ -64,6 +65,7 @@ def run_word_count(spark: SparkSession, source: str, folder: str | None = None,
     words = pieces.filter((F.col("word") != "") & ~F.substring("word", 1, 1).between("0", "9"))
     run_keyed_totals(words, ["word"], [F.count(F.lit(1)).alias("count")], folder)
     schema = T.StructType([T.StructField("word", T.StringType()), T.StructField("count", T.LongType())])
+    compact_totals(spark, folder, ["word"], ["count"], schema)
     return current_totals(spark, folder, ["word"], ["count"], schema)
 
 
@@ -88,6 +90,7 @@ def run_continent_totals(spark: SparkSession, source: str, folder: str | None =
         T.StructField("continentExp", T.StringType()), T.StructField("total_cases", T.LongType()),
         T.StructField("total_deaths", T.LongType()),
     ])
+    compact_totals(spark, folder, ["continentExp"], ["total_cases", "total_deaths"], schema)
     return current_totals(spark, folder, ["continentExp"], ["total_cases", "total_deaths"], schema)
 
 
@@ -112,6 +115,7 @@ def run_daily_revenue(spark: SparkSession, source: str, folder: str | None = Non
         T.StructField("day", T.DateType()), T.StructField("lines", T.LongType()),
         T.StructField("revenue", T.DecimalType(38, 6)),
     ])
+    compact_totals(spark, folder, ["day"], ["lines", "revenue"], schema)
     totals = current_totals(spark, folder, ["day"], ["lines", "revenue"], schema)
     return totals.select("day", "lines", F.round("revenue", 2).cast("double").alias("revenue"))
 

@@ -96,3 +96,13 @@ def test_catalogue_merge_equals_clean(spark, sf, tmp_path):
     expected = _rows(films.film_catalogue_clean(spark, sf).select(*jobs.CATALOGUE_COLUMNS))
     assert _rows(result.select(*jobs.CATALOGUE_COLUMNS)) == expected
     assert _rows(redelivered.select(*jobs.CATALOGUE_COLUMNS)) == expected
+
+
+def test_totals_read_from_snapshot(spark, sf, tmp_path):
+    tmp = str(tmp_path)
+    result, _ = _deliver_in_stages(
+        tmp, f"{sf}/daily_cases.parquet", lambda src, folder: jobs.run_continent_totals(spark, src, folder, files_per_batch=1)
+    )
+    commits = spark.read.parquet(os.path.join(tmp, "job", "snapshot_commits")).collect()
+    assert commits, "a snapshot was committed"
+    assert _rows(result) == _rows(cases.cases_continent_totals(spark, sf))
