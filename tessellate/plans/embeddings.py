@@ -64,7 +64,7 @@ def _score(model, data: DataFrame) -> DataFrame:
     )
 
 
-def embedding_mlp_model(spark: SparkSession, base_dir: str, max_iter: int = 200):
+def embedding_mlp_model(spark: SparkSession, base_dir: str, max_iter: int = 100):
     """Fit the 300-100 network on the training part; return ``(scored rows, metrics)``."""
     data, train = _parts(spark, base_dir)
     n_in = len(train.first()["features"])
