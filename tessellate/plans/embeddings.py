@@ -16,8 +16,10 @@ HIDDEN = (300, 100)
 
 
 def _vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Vectors as ML vectors; a row without an embedding keeps a null vector."""
     df = table(spark, base_dir, "embeddings")
-    return df.select("vec_id", array_to_vector(F.col("embedding").cast("array<double>")).alias("features"), "label")
+    emb = F.col("embedding").cast("array<double>")
+    return df.select("vec_id", F.when(emb.isNotNull(), array_to_vector(emb)).alias("features"), "label")
 
 
 def embedding_holdout_first(spark: SparkSession, base_dir: str, n: int = VALID_ROWS) -> DataFrame:
@@ -33,8 +35,10 @@ FROM embeddings
 
 
 def embedding_kmeans(spark: SparkSession, base_dir: str, ks=(2, 3, 10), seed: int = 0):
-    """Assignments for every k plus each k's centres and within-cluster sum of squares."""
-    return models.kmeans_sweep(_vectors(spark, base_dir), "features", ks, seed, key="vec_id")
+    """Assignments for every k plus each k's centres and within-cluster sum
+    of squares; rows without a vector cannot be clustered and are left out."""
+    vecs = _vectors(spark, base_dir).filter(F.col("features").isNotNull())
+    return models.kmeans_sweep(vecs, "features", ks, seed, key="vec_id")
 
 
 def embedding_kmeans_sweep(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -43,11 +47,14 @@ def embedding_kmeans_sweep(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _parts(spark: SparkSession, base_dir: str, n: int = VALID_ROWS):
+    """Scaled rows that have a vector, the labelled training rows, and all
+    rows with their part (the holdout counts every row)."""
     vecs = _vectors(spark, base_dir)
     tagged = holdout_first(vecs, "vec_id", n).withColumn("label_d", F.col("label").cast("double"))
-    train = tagged.filter(F.col("part") == "train")
+    usable = tagged.filter(F.col("features").isNotNull())
+    train = usable.filter((F.col("part") == "train") & F.col("label").isNotNull())
     scaler = models.scale_fit(train, "features", "scaled")
-    return scaler.transform(tagged), train
+    return scaler.transform(usable), train, tagged
 
 
 def _n_classes(train: DataFrame) -> int:
@@ -66,11 +73,18 @@ def _score(model, data: DataFrame) -> DataFrame:
 
 def embedding_mlp_model(spark: SparkSession, base_dir: str, max_iter: int = 100):
     """Fit the 300-100 network on the training part; return ``(scored rows, metrics)``."""
-    data, train = _parts(spark, base_dir)
+    data, train, tagged = _parts(spark, base_dir)
     n_in = len(train.first()["features"])
-    model = models.fit_mlp(data.filter(F.col("part") == "train"), "scaled", "label_d", n_in, _n_classes(train), HIDDEN, max_iter)
-    scored = _score(model.setFeaturesCol("scaled"), data).cache()
-    metrics = evaluate(scored.withColumn("_p_true", F.coalesce("_p_true", F.lit(0.0))), "label", "predicted", "_p_true", keys=["part"])
+    fit_rows = data.filter((F.col("part") == "train") & F.col("label").isNotNull())
+    model = models.fit_mlp(fit_rows, "scaled", "label_d", n_in, _n_classes(train), HIDDEN, max_iter)
+    scored = _score(model.setFeaturesCol("scaled"), data)
+    unscored = tagged.filter(F.col("features").isNull()).select(
+        "vec_id", "part", F.col("label").cast("int").alias("label"), F.lit(None).cast("int").alias("predicted"),
+        F.lit(None).cast("double").alias("probability"), F.lit(None).cast("double").alias("_p_true"),
+    )
+    scored = scored.unionByName(unscored).cache()
+    labelled = scored.filter(F.col("label").isNotNull() & F.col("predicted").isNotNull())
+    metrics = evaluate(labelled.withColumn("_p_true", F.coalesce("_p_true", F.lit(0.0))), "label", "predicted", "_p_true", keys=["part"])
     return scored.drop("_p_true"), metrics
 
 
@@ -85,9 +99,10 @@ def embedding_training_curve(spark: SparkSession, base_dir: str, steps=(5, 10, 2
     Training continues from the previous weights in increments, so each
     row shows the same network after ``iterations`` optimiser steps.
     """
-    data, train = _parts(spark, base_dir)
+    data, train, _ = _parts(spark, base_dir)
     n_in = len(train.first()["features"])
     n_cls = _n_classes(train)
+    data = data.filter(F.col("label").isNotNull())
     fit_rows = data.filter(F.col("part") == "train").cache()
     weights, done, frames = None, 0, []
     for step in steps:

@@ -37,3 +37,13 @@ def test_mlp_acceptance(spark, sf):
     assert acc > majority
     assert all(0 < r.probability <= 1 and r.predicted in set(labels) for r in rows)
     assert {r.part for r in metrics.collect()} == {"train", "valid"}
+
+
+def test_odd_rows_without_vectors(spark, data_root):
+    odd = f"{data_root}/odd"
+    total = spark.read.parquet(f"{odd}/embeddings.parquet").count()
+    scored, metrics = M.embedding_mlp_model(spark, odd)
+    assert scored.count() == total
+    assert scored.filter("predicted IS NULL").count() == spark.read.parquet(f"{odd}/embeddings.parquet").filter("embedding IS NULL").count()
+    assert M.embedding_kmeans_sweep(spark, odd).count() > 0
+    assert M.embedding_training_curve(spark, odd, steps=(5, 10)).count() == 4
