@@ -42,7 +42,7 @@ DEFAULT_GAZETTEER = (
 # ---------------------------------------------------------------- word count
 
 
-def _raw_word_pieces(text: Column) -> Column:
+def word_pieces(text: Column) -> Column:
     """ASCII punctuation to spaces, lower-case, split on U+0020."""
     return F.split(F.lower(F.regexp_replace(text, r"\p{Punct}", " ")), " ", -1)
 
@@ -55,7 +55,7 @@ def words(df: DataFrame, text: str = "value", out: str = "word") -> DataFrame:
     gives ``don`` and ``t``. The explode, strip and filter all run inside
     one generated stage.
     """
-    pieces = df.select(F.explode(_raw_word_pieces(F.col(text))).alias("_p"))
+    pieces = df.select(F.explode(word_pieces(F.col(text))).alias("_p"))
     tokens = pieces.select(strip_control(F.col("_p")).alias(out))
     return tokens.filter((F.col(out) != "") & ~F.substring(F.col(out), 1, 1).between("0", "9"))
 
@@ -137,14 +137,14 @@ def kmer_counts(df: DataFrame, seq: str = "value", ks: Iterable[int] = (2, 3, 4)
     line = strip_control(F.col(seq)).alias("_s")
     lines = df.select(line).filter(F.length("_s") >= ks[0])
     n_chunks = F.floor((F.length("_s") - 1) / chunk).cast("int")
-    chunks = lines.select(
-        F.explode(
-            F.transform(
-                F.sequence(F.lit(0), n_chunks),
-                lambda c: F.substring(F.col("_s"), c * chunk + 1, chunk + kmax - 1),
-            )
-        ).alias("_c")
+    # Lines that fit in one chunk skip the chunking expression.
+    pieces = F.when(F.length("_s") <= chunk, F.array(F.col("_s"))).otherwise(
+        F.transform(
+            F.sequence(F.lit(0), n_chunks),
+            lambda c: F.substring(F.col("_s"), c * chunk + 1, chunk + kmax - 1),
+        )
     )
+    chunks = lines.select(F.explode(pieces).alias("_c"))
     per_k = chunks.select("_c", F.explode(F.array(*[F.lit(k) for k in ks])).alias("_k"))
     # Start positions inside a chunk: 1 .. min(chunk, len - k + 1).
     last = F.least(F.lit(chunk), F.length("_c") - F.col("_k") + 1)

@@ -13,10 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessellate.functions.scalars import line_amount, year_month
+from tessellate.functions.scalars import line_amount, strip_control, year_month
 from tessellate.operators.cleaning import dedupe
-from tessellate.operators.text import _raw_word_pieces
-from tessellate.functions.scalars import strip_control
+from tessellate.operators.text import word_pieces
 from tessellate.plans import films
 from tessellate.streaming.incremental import (
     compact_totals,
@@ -61,7 +60,7 @@ def run_word_count(spark: SparkSession, source: str, folder: str | None = None,
     """Word counts (word-count tokenisation) maintained as book lines arrive."""
     folder = _folder(spark, "word-count", source, folder)
     lines = read_stream(spark, source, BOOK_LINES, files_per_batch)
-    pieces = lines.select(F.explode(_raw_word_pieces(F.col("value"))).alias("_p")).select(strip_control("_p").alias("word"))
+    pieces = lines.select(F.explode(word_pieces(F.col("value"))).alias("_p")).select(strip_control("_p").alias("word"))
     words = pieces.filter((F.col("word") != "") & ~F.substring("word", 1, 1).between("0", "9"))
     run_keyed_totals(words, ["word"], [F.count(F.lit(1)).alias("count")], folder)
     schema = T.StructType([T.StructField("word", T.StringType()), T.StructField("count", T.LongType())])
