@@ -75,9 +75,15 @@ def run_keyed_totals(
     aggs: Sequence[Column],
     folder: str,
     until_idle: bool = True,
+    on_batch: Callable[[int], None] | None = None,
 ) -> None:
     """Maintain aggregates per key as rows arrive (no watermark, so late rows
-    always count). Returns when the available input is processed."""
+    always count). Returns when the available input is processed.
+
+    ``on_batch(batch_id)`` runs after a batch's output is written and before
+    Spark records the batch as done (for monitoring); if it raises, the
+    batch is replayed on restart and overwrites its own output.
+    """
     totals = stream.groupBy(*keys).agg(*aggs)
     updates_dir = f"{folder}/updates"
 
@@ -87,6 +93,8 @@ def run_keyed_totals(
             .write.mode("overwrite")
             .parquet(f"{updates_dir}/batch={int(batch_id)}")
         )
+        if on_batch is not None:
+            on_batch(int(batch_id))
 
     writer = (
         totals.writeStream.outputMode("update")
@@ -178,6 +186,7 @@ def run_versioned_merge(
     merge: Callable[[DataFrame | None, DataFrame], DataFrame],
     side_outputs: Callable[[DataFrame, int], None] | None = None,
     until_idle: bool = True,
+    on_batch: Callable[[int], None] | None = None,
 ) -> None:
     """Merge each batch into a keyed table kept as numbered versions.
 
@@ -195,6 +204,8 @@ def run_versioned_merge(
         merged = merge(previous, batch)
         merged.write.mode("overwrite").parquet(f"{folder}/table/v={batch_id}")
         spark.createDataFrame([(int(batch_id),)], "version long").write.mode("append").parquet(f"{folder}/commits")
+        if on_batch is not None:
+            on_batch(int(batch_id))
 
     writer = stream.writeStream.option("checkpointLocation", f"{folder}/checkpoint").foreachBatch(apply)
     _run(writer, until_idle)

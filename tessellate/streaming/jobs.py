@@ -56,13 +56,15 @@ def _folder(spark, job, source, folder):
 # ---------------------------------------------------------------- word counts
 
 
-def run_word_count(spark: SparkSession, source: str, folder: str | None = None, files_per_batch: int | None = None) -> DataFrame:
+def run_word_count(
+    spark: SparkSession, source: str, folder: str | None = None, files_per_batch: int | None = None, on_batch=None
+) -> DataFrame:
     """Word counts (word-count tokenisation) maintained as book lines arrive."""
     folder = _folder(spark, "word-count", source, folder)
     lines = read_stream(spark, source, BOOK_LINES, files_per_batch)
     pieces = lines.select(F.explode(word_pieces(F.col("value"))).alias("_p")).select(strip_control("_p").alias("word"))
     words = pieces.filter((F.col("word") != "") & ~F.substring("word", 1, 1).between("0", "9"))
-    run_keyed_totals(words, ["word"], [F.count(F.lit(1)).alias("count")], folder)
+    run_keyed_totals(words, ["word"], [F.count(F.lit(1)).alias("count")], folder, on_batch=on_batch)
     schema = T.StructType([T.StructField("word", T.StringType()), T.StructField("count", T.LongType())])
     compact_totals(spark, folder, ["word"], ["count"], schema)
     return current_totals(spark, folder, ["word"], ["count"], schema)
@@ -151,7 +153,9 @@ def invoice_ingest_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 CATALOGUE_COLUMNS = ["line_id", "imdbID", "year", "title", "runtime", "genre", "released", "imdbRating", "imdbVotes", "country"]
 
 
-def run_catalogue_merge(spark: SparkSession, source: str, folder: str | None = None, files_per_batch: int | None = None) -> DataFrame:
+def run_catalogue_merge(
+    spark: SparkSession, source: str, folder: str | None = None, files_per_batch: int | None = None, on_batch=None
+) -> DataFrame:
     """Clean arriving catalogue lines and upsert them on ``(imdbID, year)``;
     the record with the smallest line id wins whichever batch brought it.
     Rejected lines are quarantined per batch."""
@@ -168,7 +172,7 @@ def run_catalogue_merge(spark: SparkSession, source: str, folder: str | None = N
         both = records if previous is None else previous.select(*CATALOGUE_COLUMNS).unionByName(records)
         return dedupe(both, ["imdbID", "year"], ["line_id"]).select(*CATALOGUE_COLUMNS)
 
-    run_versioned_merge(lines, folder, merge, quarantine)
+    run_versioned_merge(lines, folder, merge, quarantine, on_batch=on_batch)
     schema = T.StructType([T.StructField("line_id", T.LongType())] + [T.StructField(c, T.StringType()) for c in CATALOGUE_COLUMNS[1:]])
     return current_version(spark, folder, schema)
 

@@ -106,3 +106,49 @@ def test_totals_read_from_snapshot(spark, sf, tmp_path):
     commits = spark.read.parquet(os.path.join(tmp, "job", "snapshot_commits")).collect()
     assert commits, "a snapshot was committed"
     assert _rows(result) == _rows(cases.cases_continent_totals(spark, sf))
+
+
+class _FailOnce:
+    """Raises once, at the given batch, after that batch's output is written."""
+
+    def __init__(self, at):
+        self.at, self.fired = at, False
+
+    def __call__(self, batch_id):
+        if batch_id == self.at and not self.fired:
+            self.fired = True
+            raise RuntimeError("simulated failure after the batch output was written")
+
+
+def _run_with_crash(tmp, src, run, at=1, parts=3):
+    staged = os.path.join(tmp, "staged")
+    files = _split(src, staged, parts)
+    incoming = os.path.join(tmp, "incoming")
+    os.makedirs(incoming)
+    for f in files:
+        shutil.copy(f, incoming)
+    folder = os.path.join(tmp, "job")
+    hook = _FailOnce(at)
+    try:
+        run(incoming, folder, hook)
+    except Exception:
+        pass
+    assert hook.fired
+    return run(incoming, folder, None)
+
+
+def test_word_count_survives_failure_mid_stream(spark, sf, tmp_path):
+    result = _run_with_crash(
+        str(tmp_path), f"{sf}/book_lines.parquet",
+        lambda src, folder, hook: jobs.run_word_count(spark, src, folder, files_per_batch=1, on_batch=hook),
+    )
+    assert _rows(result) == _rows(books.word_frequencies(spark, sf))
+
+
+def test_catalogue_merge_survives_failure_mid_stream(spark, sf, tmp_path):
+    result = _run_with_crash(
+        str(tmp_path), f"{sf}/film_lines.parquet",
+        lambda src, folder, hook: jobs.run_catalogue_merge(spark, src, folder, files_per_batch=1, on_batch=hook),
+    )
+    expected = _rows(films.film_catalogue_clean(spark, sf).select(*jobs.CATALOGUE_COLUMNS))
+    assert _rows(result.select(*jobs.CATALOGUE_COLUMNS)) == expected
