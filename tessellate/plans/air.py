@@ -192,3 +192,57 @@ SELECT REGR_COUNT(no2, pm25) AS n,
             THEN POW(CORR(no2, pm25), 2) END AS r2
 FROM city_readings
 """
+
+
+# One SELECT per ordered pair of measures; regr_* use only rows where both are present.
+AIR_CORRELATION_MATRIX_SQL = """
+SELECT 'pm25' AS col_a, 'pm25' AS col_b, CASE WHEN VAR_POP(pm25) > 0 AND COUNT(pm25) >= 2 THEN 1.0 END AS correlation FROM city_readings
+UNION ALL
+SELECT 'pm25' AS col_a, 'no2' AS col_b, CASE WHEN REGR_SXX(pm25, no2) > 0 AND REGR_SYY(pm25, no2) > 0 THEN REGR_SXY(pm25, no2) / SQRT(REGR_SXX(pm25, no2) * REGR_SYY(pm25, no2)) END AS correlation FROM city_readings
+UNION ALL
+SELECT 'pm25' AS col_a, 'so2' AS col_b, CASE WHEN REGR_SXX(pm25, so2) > 0 AND REGR_SYY(pm25, so2) > 0 THEN REGR_SXY(pm25, so2) / SQRT(REGR_SXX(pm25, so2) * REGR_SYY(pm25, so2)) END AS correlation FROM city_readings
+UNION ALL
+SELECT 'pm25' AS col_a, 'co' AS col_b, CASE WHEN REGR_SXX(pm25, co) > 0 AND REGR_SYY(pm25, co) > 0 THEN REGR_SXY(pm25, co) / SQRT(REGR_SXX(pm25, co) * REGR_SYY(pm25, co)) END AS correlation FROM city_readings
+UNION ALL
+SELECT 'pm25' AS col_a, 'o3' AS col_b, CASE WHEN REGR_SXX(pm25, o3) > 0 AND REGR_SYY(pm25, o3) > 0 THEN REGR_SXY(pm25, o3) / SQRT(REGR_SXX(pm25, o3) * REGR_SYY(pm25, o3)) END AS correlation FROM city_readings
+UNION ALL
+SELECT 'no2' AS col_a, 'pm25' AS col_b, CASE WHEN REGR_SXX(no2, pm25) > 0 AND REGR_SYY(no2, pm25) > 0 THEN REGR_SXY(no2, pm25) / SQRT(REGR_SXX(no2, pm25) * REGR_SYY(no2, pm25)) END AS correlation FROM city_readings
+UNION ALL
+SELECT 'no2' AS col_a, 'no2' AS col_b, CASE WHEN VAR_POP(no2) > 0 AND COUNT(no2) >= 2 THEN 1.0 END AS correlation FROM city_readings
+UNION ALL
+SELECT 'no2' AS col_a, 'so2' AS col_b, CASE WHEN REGR_SXX(no2, so2) > 0 AND REGR_SYY(no2, so2) > 0 THEN REGR_SXY(no2, so2) / SQRT(REGR_SXX(no2, so2) * REGR_SYY(no2, so2)) END AS correlation FROM city_readings
+UNION ALL
+SELECT 'no2' AS col_a, 'co' AS col_b, CASE WHEN REGR_SXX(no2, co) > 0 AND REGR_SYY(no2, co) > 0 THEN REGR_SXY(no2, co) / SQRT(REGR_SXX(no2, co) * REGR_SYY(no2, co)) END AS correlation FROM city_readings
+UNION ALL
+SELECT 'no2' AS col_a, 'o3' AS col_b, CASE WHEN REGR_SXX(no2, o3) > 0 AND REGR_SYY(no2, o3) > 0 THEN REGR_SXY(no2, o3) / SQRT(REGR_SXX(no2, o3) * REGR_SYY(no2, o3)) END AS correlation FROM city_readings
+UNION ALL
+SELECT 'so2' AS col_a, 'pm25' AS col_b, CASE WHEN REGR_SXX(so2, pm25) > 0 AND REGR_SYY(so2, pm25) > 0 THEN REGR_SXY(so2, pm25) / SQRT(REGR_SXX(so2, pm25) * REGR_SYY(so2, pm25)) END AS correlation FROM city_readings
+UNION ALL
+SELECT 'so2' AS col_a, 'no2' AS col_b, CASE WHEN REGR_SXX(so2, no2) > 0 AND REGR_SYY(so2, no2) > 0 THEN REGR_SXY(so2, no2) / SQRT(REGR_SXX(so2, no2) * REGR_SYY(so2, no2)) END AS correlation FROM city_readings
+UNION ALL
+SELECT 'so2' AS col_a, 'so2' AS col_b, CASE WHEN VAR_POP(so2) > 0 AND COUNT(so2) >= 2 THEN 1.0 END AS correlation FROM city_readings
+UNION ALL
+SELECT 'so2' AS col_a, 'co' AS col_b, CASE WHEN REGR_SXX(so2, co) > 0 AND REGR_SYY(so2, co) > 0 THEN REGR_SXY(so2, co) / SQRT(REGR_SXX(so2, co) * REGR_SYY(so2, co)) END AS correlation FROM city_readings
+UNION ALL
+SELECT 'so2' AS col_a, 'o3' AS col_b, CASE WHEN REGR_SXX(so2, o3) > 0 AND REGR_SYY(so2, o3) > 0 THEN REGR_SXY(so2, o3) / SQRT(REGR_SXX(so2, o3) * REGR_SYY(so2, o3)) END AS correlation FROM city_readings
+UNION ALL
+SELECT 'co' AS col_a, 'pm25' AS col_b, CASE WHEN REGR_SXX(co, pm25) > 0 AND REGR_SYY(co, pm25) > 0 THEN REGR_SXY(co, pm25) / SQRT(REGR_SXX(co, pm25) * REGR_SYY(co, pm25)) END AS correlation FROM city_readings
+UNION ALL
+SELECT 'co' AS col_a, 'no2' AS col_b, CASE WHEN REGR_SXX(co, no2) > 0 AND REGR_SYY(co, no2) > 0 THEN REGR_SXY(co, no2) / SQRT(REGR_SXX(co, no2) * REGR_SYY(co, no2)) END AS correlation FROM city_readings
+UNION ALL
+SELECT 'co' AS col_a, 'so2' AS col_b, CASE WHEN REGR_SXX(co, so2) > 0 AND REGR_SYY(co, so2) > 0 THEN REGR_SXY(co, so2) / SQRT(REGR_SXX(co, so2) * REGR_SYY(co, so2)) END AS correlation FROM city_readings
+UNION ALL
+SELECT 'co' AS col_a, 'co' AS col_b, CASE WHEN VAR_POP(co) > 0 AND COUNT(co) >= 2 THEN 1.0 END AS correlation FROM city_readings
+UNION ALL
+SELECT 'co' AS col_a, 'o3' AS col_b, CASE WHEN REGR_SXX(co, o3) > 0 AND REGR_SYY(co, o3) > 0 THEN REGR_SXY(co, o3) / SQRT(REGR_SXX(co, o3) * REGR_SYY(co, o3)) END AS correlation FROM city_readings
+UNION ALL
+SELECT 'o3' AS col_a, 'pm25' AS col_b, CASE WHEN REGR_SXX(o3, pm25) > 0 AND REGR_SYY(o3, pm25) > 0 THEN REGR_SXY(o3, pm25) / SQRT(REGR_SXX(o3, pm25) * REGR_SYY(o3, pm25)) END AS correlation FROM city_readings
+UNION ALL
+SELECT 'o3' AS col_a, 'no2' AS col_b, CASE WHEN REGR_SXX(o3, no2) > 0 AND REGR_SYY(o3, no2) > 0 THEN REGR_SXY(o3, no2) / SQRT(REGR_SXX(o3, no2) * REGR_SYY(o3, no2)) END AS correlation FROM city_readings
+UNION ALL
+SELECT 'o3' AS col_a, 'so2' AS col_b, CASE WHEN REGR_SXX(o3, so2) > 0 AND REGR_SYY(o3, so2) > 0 THEN REGR_SXY(o3, so2) / SQRT(REGR_SXX(o3, so2) * REGR_SYY(o3, so2)) END AS correlation FROM city_readings
+UNION ALL
+SELECT 'o3' AS col_a, 'co' AS col_b, CASE WHEN REGR_SXX(o3, co) > 0 AND REGR_SYY(o3, co) > 0 THEN REGR_SXY(o3, co) / SQRT(REGR_SXX(o3, co) * REGR_SYY(o3, co)) END AS correlation FROM city_readings
+UNION ALL
+SELECT 'o3' AS col_a, 'o3' AS col_b, CASE WHEN VAR_POP(o3) > 0 AND COUNT(o3) >= 2 THEN 1.0 END AS correlation FROM city_readings
+"""

@@ -150,3 +150,15 @@ def games_poisson_fit(spark: SparkSession, base_dir: str, rate: str = "sample_me
     with ``'mean_frequency'``, N over the number of distinct values."""
     g = _games(spark, base_dir, "Year", "Global_Sales")
     return poisson_fit(g, "Global_Sales", rate, names=("sales_millions", "games", "expected"))
+
+
+GAMES_POISSON_FIT_SQL = CLEAN_GAMES_SQL + """
+, r AS (SELECT CAST(round_even(Global_Sales, 0) AS BIGINT) AS x FROM games),
+c AS (SELECT x, COUNT(*) AS games FROM r GROUP BY x),
+s AS (SELECT SUM(games) AS n, SUM(x * games) / SUM(games) AS rate FROM c)
+SELECT x AS sales_millions, games,
+       CASE WHEN x < 0 THEN 0.0
+            WHEN rate = 0 THEN CASE WHEN x = 0 THEN CAST(n AS DOUBLE) ELSE 0.0 END
+            ELSE n * exp(-rate + x * ln(rate) - lgamma(x + 1)) END AS expected
+FROM c, s
+"""

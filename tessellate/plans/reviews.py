@@ -195,3 +195,32 @@ def model_save_reload(spark: SparkSession, base_dir: str, folder: str | None = N
         F.coalesce(F.sum(F.coalesce(F.col("a.count"), F.col("b.count"))), F.lit(0)).cast("bigint").alias("rows"),
         F.coalesce(F.sum(F.when(mismatch, F.coalesce(F.col("a.count"), F.col("b.count"))).otherwise(0)), F.lit(0)).cast("bigint").alias("mismatches"),
     )
+
+
+# DuckDB form of the cleaned corpus (stop list as in the text operators).
+_STOP_LIST = "[" + ", ".join("'" + w + "'" for w in T.DEFAULT_STOPWORDS) + "]"
+REVIEW_CLEAN_CORPUS_SQL = (
+    "SELECT review_text AS text, array_to_string(list_filter("
+    "regexp_extract_all(regexp_replace(lower(review_text), 'https?://\\S+|www\\.\\S+', '', 'g'), '[\\p{L}\\p{N}]+'), "
+    "lambda t: NOT list_contains(" + _STOP_LIST + ", t)), ' ') AS clean_text FROM reviews WHERE review_text IS NOT NULL"
+)
+
+# DuckDB form of the lexicon polarity.
+_POS = "[" + ", ".join("'" + w + "'" for w in T.POSITIVE_WORDS) + "]"
+_NEG = "[" + ", ".join("'" + w + "'" for w in T.NEGATIVE_WORDS) + "]"
+REVIEW_SENTIMENT_SQL = f"""
+WITH w AS (SELECT id, username, review_text AS text,
+                  list_filter(list_transform(regexp_extract_all(lower(review_text), '[a-z]+'),
+                      lambda t: CASE WHEN list_contains({_POS}, t) THEN 1.0 WHEN list_contains({_NEG}, t) THEN -1.0 END),
+                      lambda x: x IS NOT NULL) AS ws
+           FROM reviews WHERE review_text IS NOT NULL),
+p AS (SELECT id, username, text, CASE WHEN len(ws) > 0 THEN list_sum(ws) / len(ws) ELSE 0.0 END AS polarity FROM w)
+SELECT id, username, text, polarity,
+       CASE WHEN polarity > 0 THEN 'positive' WHEN polarity < 0 THEN 'negative' ELSE 'neutral' END AS sentiment
+FROM p
+"""
+
+REVIEW_SENTIMENT_COUNTS_SQL = f"""
+WITH s AS ({REVIEW_SENTIMENT_SQL})
+SELECT sentiment, COUNT(*) AS reviews FROM s GROUP BY sentiment
+"""

@@ -23,6 +23,8 @@ CASES = [
     (air.weather_monthly_extremes, air.WEATHER_MONTHLY_EXTREMES_SQL),
     (air.weather_temperature_histogram, air.WEATHER_TEMPERATURE_HISTOGRAM_SQL),
     (air.readings_linear_fit, air.READINGS_LINEAR_FIT_SQL),
+    (air.air_correlation_matrix, air.AIR_CORRELATION_MATRIX_SQL),
+    (games.games_poisson_fit, games.GAMES_POISSON_FIT_SQL),
 ]
 
 

@@ -127,3 +127,15 @@ def test_encode_decode_join_path_matches_map_path(spark, sf):
     by_join = T.encode_sequences(corpus, vocab, 20, map_limit=0)
     assert sorted(by_map.collect()) == sorted(by_join.collect())
     assert sorted(T.decode_sequences(by_map, vocab).collect()) == sorted(T.decode_sequences(by_map, vocab, map_limit=0).collect())
+
+
+SQL_CASES = [
+    (R.review_clean_corpus, R.REVIEW_CLEAN_CORPUS_SQL),
+    (R.review_sentiment, R.REVIEW_SENTIMENT_SQL),
+    (R.review_sentiment_counts, R.REVIEW_SENTIMENT_COUNTS_SQL),
+]
+
+
+@pytest.mark.parametrize("fn,sql", SQL_CASES, ids=[c[0].__name__ for c in SQL_CASES])
+def test_text_queries_match_sql(spark, sf, fn, sql):
+    assert assert_matches(fn(spark, sf), sf, sql) > 0
