@@ -224,3 +224,10 @@ REVIEW_SENTIMENT_COUNTS_SQL = f"""
 WITH s AS ({REVIEW_SENTIMENT_SQL})
 SELECT sentiment, COUNT(*) AS reviews FROM s GROUP BY sentiment
 """
+
+REVIEW_TOP_PER_SENTIMENT_SQL = f"""
+WITH s AS ({REVIEW_SENTIMENT_SQL}),
+r AS (SELECT sentiment, CAST(row_number() OVER (PARTITION BY sentiment ORDER BY abs(polarity) DESC, id, username, text) AS INTEGER) AS rank,
+             id, username, text, polarity FROM s)
+SELECT * FROM r WHERE rank <= 5
+"""

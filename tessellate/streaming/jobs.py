@@ -180,3 +180,12 @@ def run_catalogue_merge(
 def film_catalogue_merge(spark: SparkSession, base_dir: str) -> DataFrame:
     """Incremental catalogue built from the film lines table."""
     return run_catalogue_merge(spark, table_glob(base_dir, "film_lines"))
+
+
+# Once every input row has arrived, each incremental job equals a batch
+# query; these are their SQL forms.
+INVOICE_INGEST_STREAM_SQL = """
+SELECT InvoiceNo, StockCode, Description, Quantity, InvoiceDate, UnitPrice, CustomerID, Country,
+       strftime(InvoiceDate, '%Y-%m') AS year_month
+FROM invoice_lines
+"""

@@ -139,3 +139,7 @@ SQL_CASES = [
 @pytest.mark.parametrize("fn,sql", SQL_CASES, ids=[c[0].__name__ for c in SQL_CASES])
 def test_text_queries_match_sql(spark, sf, fn, sql):
     assert assert_matches(fn(spark, sf), sf, sql) > 0
+
+
+def test_top_per_sentiment_matches_sql(spark, sf):
+    assert assert_matches(R.review_top_per_sentiment(spark, sf), sf, R.REVIEW_TOP_PER_SENTIMENT_SQL) > 0

@@ -152,3 +152,12 @@ def test_catalogue_merge_survives_failure_mid_stream(spark, sf, tmp_path):
     )
     expected = _rows(films.film_catalogue_clean(spark, sf).select(*jobs.CATALOGUE_COLUMNS))
     assert _rows(result.select(*jobs.CATALOGUE_COLUMNS)) == expected
+
+
+def test_ingest_matches_sql(spark, sf, tmp_path):
+    from tests.oracle import assert_matches
+
+    src = os.path.join(str(tmp_path), "in")
+    _split(f"{sf}/invoice_lines.parquet", src, 2)
+    out = jobs.run_invoice_ingest(spark, src, os.path.join(str(tmp_path), "job"))
+    assert_matches(out, sf, jobs.INVOICE_INGEST_STREAM_SQL)
