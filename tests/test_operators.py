@@ -178,3 +178,52 @@ def test_equal_degrees_have_no_hub(spark):
     deg = G.weighted_degree(edges, 0.0, exact_scale=6)
     assert len({r.degree for r in deg.collect()}) == 1
     assert G.above_average_nodes(deg).count() == 0
+
+
+def test_filters_tidy_and_derive(spark):
+    df = spark.createDataFrame([("2015-12-31", 1), ("2016-01-01", 2), ("2019-12-31", 3), ("2020-01-01", 4), (None, 5)], "d string, v int")
+    dated = df.withColumn("d", F.to_date("d"))
+    assert [r.v for r in C.filter_years(dated, "d", 2016, 2019).orderBy("v").collect()] == [2, 3]
+    messy = spark.createDataFrame([(1, 2, 3)], "` Rank ` int, `Name;` int, drop_me int")
+    tidy = C.tidy_columns(messy, drop=["drop_me"], rename={"Rank": "position"})
+    assert tidy.columns == ["position", "Name"]
+    assert C.derive(df, w=F.col("v") * 2).select("w").first().w == 2
+
+
+def test_summaries_and_counts(spark):
+    df = spark.createDataFrame([("a", 1, "2020-01-05"), ("a", 3, "2020-01-20"), ("b", None, "2020-02-01"), (None, 2, None)], "k string, v int, d string")
+    s = A.summarize(df, total=F.sum("v"), rows=F.count(F.lit(1))).first()
+    assert (s.total, s.rows) == (6, 4)
+    vc = [(r.k, r["count"]) for r in A.value_counts(df, "k").collect()]
+    assert vc == [("a", 2), ("b", 1)]
+    mt = A.mean_of_totals(df.filter("k IS NOT NULL"), "k", {"v": "v"}, digits=2).first()
+    assert mt.v == 4.0
+    mc = [(r.year_month, r["count"]) for r in A.monthly_counts(df, F.to_date("d")).collect()]
+    assert mc == [("2020-01", 2), ("2020-02", 1)]
+
+
+def test_linear_fit_matches_closed_form(spark):
+    from tessellate.operators.models import fit_linear
+
+    rows = [(float(x), 2.0 * x + 1.0 + (0.5 if x % 2 else -0.5)) for x in range(10)]
+    df = spark.createDataFrame(rows, "x double, y double")
+    model = fit_linear(df, ["x"], "y")
+    slope, intercept = df.agg(F.regr_slope("y", "x"), F.regr_intercept("y", "x")).first()
+    assert math.isclose(model.coefficients[0], slope, rel_tol=1e-9)
+    assert math.isclose(model.intercept, intercept, rel_tol=1e-9)
+
+
+def test_csv_readers_and_query(spark, tmp_path):
+    # Made-up rows for the test, with a doubled quote inside a quoted field.
+    p = tmp_path / "h.csv"
+    p.write_text('id,name\n1,"Say ""hi"", Bob"\n2,Ann\n')
+    df = io.read_csv(spark, str(p), "id int, name string")
+    assert [r.name for r in df.orderBy("id").collect()] == ['Say "hi", Bob', "Ann"]
+    t = tmp_path / "t.tsv"
+    t.write_text("ham\tsee you\nspam\twin now\n")
+    sms = io.read_delimited(spark, str(t), ["label", "text"])
+    assert sms.count() == 2 and sms.columns == ["label", "text"]
+    out = io.query(spark, "WITH c AS (SELECT label, COUNT(*) AS n FROM msgs GROUP BY label) SELECT * FROM c ORDER BY label", msgs=sms)
+    assert [(r.label, r.n) for r in out.collect()] == [("ham", 1), ("spam", 1)]
+    lines = io.read_lines(spark, str(t))
+    assert lines.columns == ["value"] and lines.count() == 2
