@@ -95,3 +95,52 @@ def write_runtime(totals: DataFrame, out_dir: str) -> None:
 def write_year_genre(counts: DataFrame, out_dir: str) -> None:
     """``year_genre<TAB>films`` lines sorted by key."""
     write_delimited(counts.select("year_genre", "films"), out_dir, sort_by=["year_genre"])
+
+
+# DuckDB form of the cleaner. A comma splits when an even number of double
+# quotes follows it: the line is cut at its quotes, commas in pieces with an
+# even count of later quotes are marked with chr(1), and the marks split it.
+FILM_PARSE_SQL = r"""
+WITH prep AS (
+  SELECT line_id, value, regexp_replace(replace(value, chr(9), ''), '^\s+|\s+$', '', 'g') AS line FROM film_lines),
+cut AS (
+  SELECT line_id, value, line, string_split(line, '"') AS pieces FROM prep WHERE NOT starts_with(line, 'imdbID')),
+marked AS (
+  SELECT line_id, value,
+         string_split(array_to_string(list_transform(pieces, lambda p, i:
+             CASE WHEN (len(pieces) - i) % 2 = 0 THEN replace(p, ',', chr(1)) ELSE p END), '"'), chr(1)) AS fields
+  FROM cut),
+parsed AS (
+  SELECT line_id, value, len(fields) AS n,
+         list_transform(fields, lambda f: regexp_replace(regexp_replace(f, '^\s+|\s+$', '', 'g'), '^"|"$', '', 'g')) AS f
+  FROM marked),
+records AS (
+  SELECT line_id, f[1] AS imdbID, f[2] AS title, f[3] AS year, f[4] AS runtime,
+         regexp_replace(f[5], '\s*,\s*', ' & ', 'g') AS genre, f[6] AS released, f[7] AS imdbRating,
+         f[8] AS imdbVotes, regexp_replace(f[9], '\s*,\s*', ' & ', 'g') AS country
+  FROM parsed WHERE n = 9),
+catalogue AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY imdbID, year ORDER BY line_id) AS rn FROM records) WHERE rn = 1)
+"""
+
+FILM_CATALOGUE_CLEAN_SQL = FILM_PARSE_SQL + "SELECT * FROM catalogue"
+
+FILM_REJECTED_LINES_SQL = FILM_PARSE_SQL + "SELECT line_id, value, CAST(n AS INTEGER) AS fields FROM parsed WHERE n <> 9"
+
+FILM_RUNTIME_BY_COUNTRY_SQL = FILM_PARSE_SQL + r"""
+, c AS (SELECT CAST(regexp_extract(runtime, '^([0-9]+) min$', 1) AS BIGINT) AS minutes,
+               regexp_replace(unnest(string_split(country, '&')), '^\s+|\s+$', '', 'g') AS country
+        FROM catalogue WHERE regexp_full_match(runtime, '[0-9]+ min'))
+SELECT country, CAST(SUM(minutes) AS BIGINT) AS total_runtime FROM c WHERE country <> '' GROUP BY country
+"""
+
+FILM_TOP_RATED_BY_YEAR_GENRE_SQL = FILM_PARSE_SQL + r"""
+, r AS (SELECT *, regexp_replace(imdbRating, '^\s+|\s+$', '', 'g') AS rt FROM catalogue),
+k AS (SELECT substring(released, 1, 4) AS yr,
+             regexp_replace(unnest(string_split(genre, '&')), '^\s+|\s+$', '', 'g') AS g
+      FROM r
+      WHERE (CASE WHEN regexp_full_match(rt, '[0-9]+(\.[0-9]+)?') THEN CAST(rt AS DOUBLE) ELSE 0 END) > 8
+        AND regexp_full_match(released, '[0-9]{4}-[0-9]{2}-[0-9]{2}'))
+SELECT yr || '_' || g AS year_genre, COUNT(*) AS films FROM k WHERE g <> '' GROUP BY 1
+"""

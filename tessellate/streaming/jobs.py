@@ -189,3 +189,7 @@ SELECT InvoiceNo, StockCode, Description, Quantity, InvoiceDate, UnitPrice, Cust
        strftime(InvoiceDate, '%Y-%m') AS year_month
 FROM invoice_lines
 """
+
+FILM_CATALOGUE_MERGE_SQL = films.FILM_PARSE_SQL + (
+    "SELECT line_id, imdbID, year, title, runtime, genre, released, imdbRating, imdbVotes, country FROM catalogue"
+)

@@ -2,7 +2,10 @@
 
 import re
 
+import pytest
+
 from tessellate.plans import films
+from tests.oracle import assert_matches
 
 FIELDS = films.FIELDS
 
@@ -93,3 +96,17 @@ def test_catalogue_writer_has_one_header(spark, sf, tmp_out):
     back = spark.read.option("header", True).option("escape", '"').csv(tmp_out + "/catalogue")
     assert back.count() == films.film_catalogue_clean(spark, sf).count()
     assert spark.read.parquet(tmp_out + "/rejects").count() == films.film_rejected_lines(spark, sf).count()
+
+
+FILM_SQL = [
+    (films.film_catalogue_clean, films.FILM_CATALOGUE_CLEAN_SQL),
+    (films.film_rejected_lines, films.FILM_REJECTED_LINES_SQL),
+    (films.film_runtime_by_country, films.FILM_RUNTIME_BY_COUNTRY_SQL),
+    (films.film_top_rated_by_year_genre, films.FILM_TOP_RATED_BY_YEAR_GENRE_SQL),
+]
+
+
+@pytest.mark.parametrize("fn,sql", FILM_SQL, ids=[c[0].__name__ for c in FILM_SQL])
+def test_film_queries_match_sql(spark, sf, data_root, fn, sql):
+    for base in (sf, f"{data_root}/odd"):
+        assert_matches(fn(spark, base), base, sql)
