@@ -13,6 +13,10 @@ CASES = [
     (P.passenger_confusion_matrix, P.PASSENGER_CONFUSION_MATRIX_SQL),
     (P.passenger_rule_accuracy, P.PASSENGER_RULE_ACCURACY_SQL),
     (P.passenger_age_box_summary, P.PASSENGER_AGE_BOX_SUMMARY_SQL),
+    (P.passenger_features, P.PASSENGER_FEATURES_SQL),
+    (P.passenger_table_shape, P.PASSENGER_TABLE_SHAPE_SQL),
+    (P.passenger_gaussian_nb, P.PASSENGER_GAUSSIAN_NB_SQL),
+    (P.passenger_age_normality, P.PASSENGER_AGE_NORMALITY_SQL),
 ]
 
 
@@ -129,3 +133,9 @@ def test_model_comparison_beats_majority(spark, sf):
     for name, acc in rows.items():
         assert majority - 0.01 <= acc <= 1.0, (name, acc, majority)
     assert set(fitted) >= {"logistic_regression", "svm_rbf"}
+
+
+@pytest.mark.parametrize("fn,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_matches_sql_on_odd_rows(spark, data_root, fn, sql):
+    odd = f"{data_root}/odd"
+    assert_matches(fn(spark, odd), odd, sql)
