@@ -231,3 +231,36 @@ r AS (SELECT sentiment, CAST(row_number() OVER (PARTITION BY sentiment ORDER BY
              id, username, text, polarity FROM s)
 SELECT * FROM r WHERE rank <= 5
 """
+
+# Tokens of the cleaned corpus, one row per review with a row number.
+_TOKENS_SQL = (
+    "SELECT row_number() OVER () AS rid, review_text AS text, list_filter("
+    "regexp_extract_all(regexp_replace(lower(review_text), 'https?://\\S+|www\\.\\S+', '', 'g'), '[\\p{L}\\p{N}]+'), "
+    "lambda t: NOT list_contains(" + _STOP_LIST + ", t)) AS toks FROM reviews WHERE review_text IS NOT NULL"
+)
+
+REVIEW_VOCABULARY_SQL = f"""
+WITH d AS ({_TOKENS_SQL}),
+w AS (SELECT unnest(toks) AS word FROM d),
+c AS (SELECT word, COUNT(*) AS count FROM w GROUP BY word)
+SELECT word, count, row_number() OVER (ORDER BY count DESC, word) AS id FROM c
+"""
+
+REVIEW_ENCODE_SEQUENCES_SQL = f"""
+WITH d AS ({_TOKENS_SQL}),
+v AS ({REVIEW_VOCABULARY_SQL}),
+p AS (SELECT rid, unnest(toks) AS word, unnest(range(1, len(toks) + 1)) AS pos FROM d),
+h AS (SELECT p.rid, list(CAST(v.id AS INTEGER) ORDER BY p.pos) AS found FROM p JOIN v ON p.word = v.word GROUP BY p.rid),
+e AS (SELECT d.text, COALESCE(h.found[1:20], []) AS f FROM d LEFT JOIN h ON d.rid = h.rid)
+SELECT text, list_concat(f, list_transform(range(20 - len(f)), lambda i: 0)) AS ids,
+       list_concat(list_transform(f, lambda x: 1), list_transform(range(20 - len(f)), lambda i: 0)) AS mask
+FROM e
+"""
+
+REVIEW_DECODE_SEQUENCES_SQL = f"""
+WITH d AS ({_TOKENS_SQL}),
+v AS ({REVIEW_VOCABULARY_SQL}),
+p AS (SELECT rid, unnest(toks) AS word, unnest(range(1, len(toks) + 1)) AS pos FROM d),
+h AS (SELECT p.rid, list(p.word ORDER BY p.pos) AS found FROM p JOIN v ON p.word = v.word GROUP BY p.rid)
+SELECT d.text, COALESCE(array_to_string(h.found[1:20], ' '), '') AS decoded FROM d LEFT JOIN h ON d.rid = h.rid
+"""

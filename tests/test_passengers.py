@@ -17,6 +17,7 @@ CASES = [
     (P.passenger_table_shape, P.PASSENGER_TABLE_SHAPE_SQL),
     (P.passenger_gaussian_nb, P.PASSENGER_GAUSSIAN_NB_SQL),
     (P.passenger_age_normality, P.PASSENGER_AGE_NORMALITY_SQL),
+    (P.passenger_knn_vote, P.PASSENGER_KNN_VOTE_SQL),
 ]
 
 

@@ -143,3 +143,16 @@ def test_text_queries_match_sql(spark, sf, fn, sql):
 
 def test_top_per_sentiment_matches_sql(spark, sf):
     assert assert_matches(R.review_top_per_sentiment(spark, sf), sf, R.REVIEW_TOP_PER_SENTIMENT_SQL) > 0
+
+
+SEQ_SQL = [
+    (R.review_vocabulary, R.REVIEW_VOCABULARY_SQL),
+    (R.review_encode_sequences, R.REVIEW_ENCODE_SEQUENCES_SQL),
+    (R.review_decode_sequences, R.REVIEW_DECODE_SEQUENCES_SQL),
+]
+
+
+@pytest.mark.parametrize("fn,sql", SEQ_SQL, ids=[c[0].__name__ for c in SEQ_SQL])
+def test_sequences_match_sql(spark, sf, data_root, fn, sql):
+    for base in (sf, f"{data_root}/odd"):
+        assert_matches(fn(spark, base), base, sql)
