@@ -264,3 +264,43 @@ p AS (SELECT rid, unnest(toks) AS word, unnest(range(1, len(toks) + 1)) AS pos F
 h AS (SELECT p.rid, list(p.word ORDER BY p.pos) AS found FROM p JOIN v ON p.word = v.word GROUP BY p.rid)
 SELECT d.text, COALESCE(array_to_string(h.found[1:20], ' '), '') AS decoded FROM d LEFT JOIN h ON d.rid = h.rid
 """
+
+# Mentions: occurrences of the lower-cased name in the lower-cased text whose
+# neighbouring characters are not letters or digits. Occurrences come from
+# splitting the text on the name; each one's position is the length of the
+# text before it.
+_GAZETTEER_ROWS = ", ".join("('" + n.replace("'", "''") + "')" for n in T.DEFAULT_GAZETTEER)
+REVIEW_TOP_ORGS_SQL = f"""
+WITH g AS (SELECT org FROM (VALUES {_GAZETTEER_ROWS}) v(org)),
+t AS (SELECT lower(review_text) AS s FROM reviews WHERE review_text IS NOT NULL),
+o AS (SELECT g.org, t.s, lower(g.org) AS n, string_split(t.s, lower(g.org)) AS pieces FROM g, t),
+m AS (SELECT org, s, n, unnest(list_transform(range(1, len(pieces)), lambda j:
+          CAST(list_sum(list_transform(pieces[1:j], lambda p: len(p))) + (j - 1) * len(n) + 1 AS BIGINT))) AS pos
+      FROM o WHERE len(pieces) > 1),
+ok AS (SELECT org FROM m
+       WHERE (pos = 1 OR NOT regexp_full_match(substring(s, pos - 1, 1), '[\\p{{L}}\\p{{N}}]'))
+         AND (pos + len(n) > len(s) OR NOT regexp_full_match(substring(s, pos + len(n), 1), '[\\p{{L}}\\p{{N}}]'))),
+c AS (SELECT org, COUNT(*) AS mentions FROM ok GROUP BY org)
+SELECT CAST(row_number() OVER (ORDER BY mentions DESC, org) AS INTEGER) AS rank, org, mentions
+FROM c ORDER BY rank LIMIT 5
+"""
+
+REVIEW_SENTIMENT_BY_ORG_SQL = f"""
+WITH top AS ({REVIEW_TOP_ORGS_SQL}),
+s AS ({REVIEW_SENTIMENT_SQL}),
+m AS (SELECT top.org, s.sentiment FROM top JOIN s ON contains(lower(s.text), lower(top.org)))
+SELECT top.org,
+       CAST(COUNT(*) FILTER (WHERE m.sentiment = 'positive') AS BIGINT) AS positive,
+       CAST(COUNT(*) FILTER (WHERE m.sentiment = 'negative') AS BIGINT) AS negative,
+       CAST(COUNT(*) FILTER (WHERE m.sentiment = 'neutral') AS BIGINT) AS neutral
+FROM top LEFT JOIN m ON top.org = m.org GROUP BY top.org
+"""
+
+REVIEW_TERMS_BY_ORG_SQL = f"""
+WITH top AS ({REVIEW_TOP_ORGS_SQL}),
+d AS ({_TOKENS_SQL}),
+w AS (SELECT top.org, unnest(d.toks) AS word FROM top JOIN d ON contains(lower(d.text), lower(top.org))),
+c AS (SELECT org, word, COUNT(*) AS count FROM w GROUP BY org, word),
+r AS (SELECT org, CAST(row_number() OVER (PARTITION BY org ORDER BY count DESC, word) AS INTEGER) AS rank, word, count FROM c)
+SELECT org, rank, word, count FROM r WHERE rank <= 20
+"""

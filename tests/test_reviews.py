@@ -156,3 +156,16 @@ SEQ_SQL = [
 def test_sequences_match_sql(spark, sf, data_root, fn, sql):
     for base in (sf, f"{data_root}/odd"):
         assert_matches(fn(spark, base), base, sql)
+
+
+ORG_SQL = [
+    (R.review_top_orgs, R.REVIEW_TOP_ORGS_SQL),
+    (R.review_sentiment_by_org, R.REVIEW_SENTIMENT_BY_ORG_SQL),
+    (R.review_terms_by_org, R.REVIEW_TERMS_BY_ORG_SQL),
+]
+
+
+@pytest.mark.parametrize("fn,sql", ORG_SQL, ids=[c[0].__name__ for c in ORG_SQL])
+def test_org_queries_match_sql(spark, sf, data_root, fn, sql):
+    for base in (sf, f"{data_root}/odd"):
+        assert_matches(fn(spark, base), base, sql)
