@@ -135,3 +135,17 @@ def case_report(spark: SparkSession, base_dir: str) -> DataFrame:
 def write_case_report(spark: SparkSession, base_dir: str, out_dir: str) -> None:
     """Run the case-report job and write its sections together."""
     write_results(case_report_sections(spark, base_dir), out_dir)
+
+
+CASE_REPORT_SQL = f"""
+SELECT 1 AS section, 'Daily cases of Valdoria in December 2020' AS title, dateRep AS key,
+       CAST(cases AS DOUBLE) AS value_1, CAST(NULL AS DOUBLE) AS value_2 FROM ({CASES_MONTH_SLICE_SQL})
+UNION ALL
+SELECT 2, 'Total cases and deaths per continent', continentExp, CAST(total_cases AS DOUBLE), CAST(total_deaths AS DOUBLE)
+FROM ({CASES_CONTINENT_TOTALS_SQL})
+UNION ALL
+SELECT 3, 'Mean daily cases and deaths per European territory', countriesAndTerritories, avg_cases, avg_deaths
+FROM ({CASES_EUROPE_COUNTRY_MEANS_SQL})
+UNION ALL
+SELECT 4, 'Ten worst European days', dateRep, CAST(total_cases AS DOUBLE), CAST(rank AS DOUBLE) FROM ({CASES_EUROPE_WORST_DAYS_SQL})
+"""

@@ -268,3 +268,19 @@ def write_sales_report(spark: SparkSession, base_dir: str, out_dir: str, k: int
     finally:
         per_invoice.unpersist()
         per_product.unpersist()
+
+
+SALES_REPORT_SQL = f"""
+SELECT 1 AS section, 'Top invoices by total value' AS title, rank, InvoiceNo AS item, InvoiceTotal AS value
+FROM ({INVOICE_TOP_TOTALS_SQL})
+UNION ALL
+SELECT 2, 'Top products by quantity sold', rank, Description, CAST(TotalSold AS DOUBLE) FROM ({PRODUCT_TOP_QUANTITY_SQL})
+UNION ALL
+SELECT 3, 'Top products by number of invoices', rank, Description, CAST(InvoiceCount AS DOUBLE) FROM ({PRODUCT_TOP_INVOICES_SQL})
+UNION ALL
+SELECT 4, 'Mean items and cost per invoice', 1, 'AvgItemsPerInvoice', AvgItemsPerInvoice FROM ({INVOICE_MEAN_TOTALS_SQL})
+UNION ALL
+SELECT 4, 'Mean items and cost per invoice', 2, 'AvgCostPerInvoice', AvgCostPerInvoice FROM ({INVOICE_MEAN_TOTALS_SQL})
+UNION ALL
+SELECT 5, 'Top customers by revenue', rank, CAST(CustomerID AS VARCHAR), Revenue FROM ({CUSTOMER_TOP_REVENUE_SQL})
+"""

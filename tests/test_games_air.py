@@ -8,6 +8,7 @@ CASES = [
     (cases.cases_continent_totals, cases.CASES_CONTINENT_TOTALS_SQL),
     (cases.cases_europe_country_means, cases.CASES_EUROPE_COUNTRY_MEANS_SQL),
     (cases.cases_europe_worst_days, cases.CASES_EUROPE_WORST_DAYS_SQL),
+    (cases.case_report, cases.CASE_REPORT_SQL),
     (games.games_top_titles, games.GAMES_TOP_TITLES_SQL),
     (games.games_sales_by_year, games.GAMES_SALES_BY_YEAR_SQL),
     (games.games_sales_by_platform, games.GAMES_SALES_BY_PLATFORM_SQL),

@@ -13,6 +13,7 @@ CASES = [
     (sales.invoice_revenue_summary, sales.INVOICE_REVENUE_SUMMARY_SQL),
     (sales.invoice_daily_revenue, sales.INVOICE_DAILY_REVENUE_SQL),
     (sales.product_revenue, sales.PRODUCT_REVENUE_SQL),
+    (sales.sales_report, sales.SALES_REPORT_SQL),
 ]
 
 
