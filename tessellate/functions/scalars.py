@@ -78,9 +78,13 @@ def round_half_up(c: str | Column, digits: int) -> Column:
 
 
 def exact_mean(total: str | Column, count: str | Column, digits: int) -> Column:
-    """total / count in decimal, rounded half away from zero, as a double."""
+    """total / count in decimal, rounded half away from zero, as a double.
+
+    The quotient is carried to 12 places before the final rounding, so the
+    intermediate rounding cannot push a value across a half.
+    """
     return F.round(
-        col_of(total).cast("decimal(38,6)") / col_of(count).cast("decimal(20,0)"), digits
+        col_of(total).cast("decimal(38,12)") / col_of(count).cast("decimal(20,0)"), digits
     ).cast("double")
 
 

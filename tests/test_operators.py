@@ -227,3 +227,10 @@ def test_csv_readers_and_query(spark, tmp_path):
     assert [(r.label, r.n) for r in out.collect()] == [("ham", 1), ("spam", 1)]
     lines = io.read_lines(spark, str(t))
     assert lines.columns == ["value"] and lines.count() == 2
+
+
+def test_exact_mean_rounds_once(spark):
+    # 24689 / 2000 = 12.3445: to two places that is 12.34, and 24691 / 2000 = 12.3455 gives 12.35.
+    df = spark.createDataFrame([(24689, 2000), (24691, 2000), (-5, 2)], "t long, n long")
+    got = [r.m for r in df.select(S.exact_mean("t", "n", 2).alias("m")).collect()]
+    assert got == [12.34, 12.35, -2.5]
