@@ -32,7 +32,7 @@ def clean_orders(df: DataFrame, first: int = FIRST_YEAR, last: int = LAST_YEAR)
         zero_pad("zip_code", 5).alias("zip_code"),
         "store_name",
         "item_description",
-        F.when(dollars.rlike(SIGNED_NUMBER), dollars.try_cast("decimal(20,4)")).alias("dollars"),
+        F.when(dollars.rlike(SIGNED_NUMBER), dollars.try_cast("decimal(38,10)")).alias("dollars"),
     )
     year = F.year("order_date")
     return typed.filter(F.col("dollars").isNotNull() & (year >= first) & (year <= last))
@@ -52,7 +52,7 @@ WITH kept AS (
     AND (regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') OR regexp_full_match(date, '[0-9]{2}/[0-9]{2}/[0-9]{4}'))),
 orders AS (
   SELECT order_date, CASE WHEN length(z) >= 5 THEN z ELSE lpad(z, 5, '0') END AS zip_code,
-         store_name, item_description, CAST(d AS DECIMAL(20,4)) AS dollars
+         store_name, item_description, CAST(d AS DECIMAL(38,10)) AS dollars
   FROM kept WHERE regexp_full_match(d, '[+-]?[0-9]+(\.[0-9]+)?')
     AND year(order_date) BETWEEN 2016 AND 2019)
 """
