@@ -92,3 +92,19 @@ SELECT store_name, CAST(total AS DOUBLE) AS total_sales,
        CAST(100 * total AS DOUBLE) / CAST((SELECT SUM(total) FROM s) AS DOUBLE) AS sales_percentage
 FROM s ORDER BY sales_percentage DESC
 """
+
+
+def liquor_monthly_sales(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Dollar sales per store name and calendar month over 2016-2019, after
+    the shared cleaning, in store and month order."""
+    orders = _orders(spark, base_dir)
+    monthly = orders.groupBy("store_name", F.date_format("order_date", "yyyy-MM").alias("year_month")).agg(
+        F.sum("dollars").cast("double").alias("total_sales")
+    )
+    return monthly.orderBy("store_name", "year_month")
+
+
+LIQUOR_MONTHLY_SALES_SQL = CLEAN_ORDERS_SQL + """
+SELECT store_name, strftime(order_date, '%Y-%m') AS year_month, CAST(SUM(dollars) AS DOUBLE) AS total_sales
+FROM orders GROUP BY 1, 2 ORDER BY 1, 2
+"""

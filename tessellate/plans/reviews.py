@@ -304,3 +304,34 @@ c AS (SELECT org, word, COUNT(*) AS count FROM w GROUP BY org, word),
 r AS (SELECT org, CAST(row_number() OVER (PARTITION BY org ORDER BY count DESC, word) AS INTEGER) AS rank, word, count FROM c)
 SELECT org, rank, word, count FROM r WHERE rank <= 20
 """
+
+
+def review_monthly_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Reviews per sentiment label and review month (``yyyy-MM`` from the ISO
+    date text), with each label's share of that month's reviews; reviews
+    without a readable date are left out."""
+    scored = T.score_sentiment(_reviews(spark, base_dir), "review_text", keep=["review_date"])
+    dated = scored.filter(F.col("review_date").rlike(r"^[0-9]{4}-[0-9]{2}")).withColumn(
+        "year_month", F.substring("review_date", 1, 7)
+    )
+    counts = dated.groupBy("year_month", "sentiment").agg(F.count(F.lit(1)).alias("reviews"))
+    totals = counts.groupBy("year_month").agg(F.sum("reviews").alias("_month"))
+    return counts.join(totals, "year_month").select(
+        "year_month", "sentiment", "reviews", (F.col("reviews") / F.col("_month")).alias("share")
+    )
+
+
+REVIEW_MONTHLY_SENTIMENT_SQL = f"""
+WITH w AS (SELECT review_date,
+                  list_filter(list_transform(regexp_extract_all(lower(review_text), '[a-z]+'),
+                      lambda t: CASE WHEN list_contains({_POS}, t) THEN 1.0 WHEN list_contains({_NEG}, t) THEN -1.0 END),
+                      lambda x: x IS NOT NULL) AS ws
+           FROM reviews WHERE review_text IS NOT NULL AND regexp_matches(review_date, '^[0-9]{{4}}-[0-9]{{2}}')),
+p AS (SELECT substring(review_date, 1, 7) AS year_month,
+             CASE WHEN len(ws) > 0 THEN list_sum(ws) / len(ws) ELSE 0.0 END AS polarity FROM w),
+c AS (SELECT year_month,
+             CASE WHEN polarity > 0 THEN 'positive' WHEN polarity < 0 THEN 'negative' ELSE 'neutral' END AS sentiment,
+             COUNT(*) AS reviews
+      FROM p GROUP BY 1, 2)
+SELECT year_month, sentiment, reviews, reviews / SUM(reviews) OVER (PARTITION BY year_month) AS share FROM c
+"""

@@ -169,3 +169,8 @@ ORG_SQL = [
 def test_org_queries_match_sql(spark, sf, data_root, fn, sql):
     for base in (sf, f"{data_root}/odd"):
         assert_matches(fn(spark, base), base, sql)
+
+
+def test_monthly_sentiment_matches_sql(spark, sf, data_root):
+    for base in (sf, f"{data_root}/odd"):
+        assert_matches(R.review_monthly_sentiment(spark, base), base, R.REVIEW_MONTHLY_SENTIMENT_SQL)

@@ -29,3 +29,8 @@ def test_matches_sql(spark, sf, fn, sql):
 def test_matches_sql_on_odd_rows(spark, data_root, fn, sql):
     odd = f"{data_root}/odd"
     assert_matches(fn(spark, odd), odd, sql)
+
+
+def test_liquor_monthly_sales_matches_sql(spark, sf, data_root):
+    for base in (sf, f"{data_root}/odd"):
+        assert_matches(liquor.liquor_monthly_sales(spark, base), base, liquor.LIQUOR_MONTHLY_SALES_SQL)
