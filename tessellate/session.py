@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import shutil
+import tempfile
 import uuid
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -66,6 +69,19 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     return root.rstrip("/")
 
 
+_shipped: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Let Python workers import this package, once per application, wherever the driver found it."""
+    context = spark.sparkContext
+    if context.applicationId not in _shipped:
+        package = Path(__file__).parent
+        archive = shutil.make_archive(f"{tempfile.mkdtemp(prefix='package-')}/{package.name}", "zip", package.parent, package.name)
+        context.addPyFile(archive)
+        _shipped.add(context.applicationId)
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A fresh folder under the shared checkpoint root for one run's files."""
     return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
