@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessellate.llm.texts import map_texts, sample_rows
+from tessellate.session import cut_lineage
 
 #: Texts are compressed in blocks, so that a text's own repetition doesn't hide what the dictionaries add.
 BLOCK_BYTES = 1000
@@ -87,9 +88,8 @@ def fit(labelled: DataFrame, id_column: str = "doc_id", text_column: str = "text
     text; the other half set the calibration. With one class only, or no
     rows, every text scores that class's share (0.5 without rows).
     """
-    rows = sample_rows(
-        labelled.filter(F.col(label_column).isin(0, 1) & F.col(text_column).isNotNull()).select(id_column, text_column, label_column), id_column, most_rows
-    )
+    usable = labelled.filter(F.col(label_column).isin(0, 1) & F.col(text_column).isNotNull())
+    rows = cut_lineage(sample_rows(usable.select(id_column, text_column, label_column), id_column, most_rows))
     for_dictionary = F.pmod(F.xxhash64(F.lit("dictionary"), id_column), F.lit(2)) == 0
     middle = F.greatest(F.lit(1), (F.length(text_column) - PIECE_CHARS) / 2).cast("int")
     pieces = rows.filter(for_dictionary).select(
@@ -121,6 +121,6 @@ def document_quality(spark: SparkSession, base_dir: str, threshold: float = 0.3)
     labels = spark.read.parquet(f"{base_dir}/labels.parquet").select("doc_id", "quality")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     train = sample_rows(labels.filter(~held_out), "doc_id", 6000)
-    model = fit(documents.join(train, "doc_id"))
+    model = fit(documents.join(F.broadcast(train), "doc_id"))
     scored = score(documents, model)
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted"))

@@ -173,7 +173,9 @@ def judge(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_co
     repeated runs) and ``kept`` (false if that holds or a rule rejects).
     """
     chosen = sample_rows(labels.filter(F.col("quality").isNotNull()).select(id_column, "quality"), id_column, most_rows)
-    rules = learn(text_statistics(docs.join(chosen.select(id_column), id_column, "left_semi"), id_column, text_column).join(chosen, id_column), id_column=id_column)
+    chosen = F.broadcast(chosen)  # at most most_rows ids and labels
+    sample = text_statistics(docs.join(chosen.select(id_column), id_column, "left_semi"), id_column, text_column)
+    rules = learn(sample.join(chosen, id_column), id_column=id_column)
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     return text_statistics(docs, id_column, text_column).withColumn("base_failed", failed).withColumn("kept", ~failed & verdict(rules))
 

@@ -42,7 +42,7 @@ def map_texts(
 def sample_rows(rows: DataFrame, id_column: str, most: int) -> DataFrame:
     """The rows with the ``most`` smallest hashes of their id: the same ones at every run, all rows if there are no more."""
     chosen = rows.select(id_column).orderBy(F.xxhash64(id_column), id_column).limit(most)
-    return rows.join(chosen.distinct(), id_column, "left_semi")
+    return rows.join(F.broadcast(chosen.distinct()), id_column, "left_semi")
 
 
 def span_list(spans: list[Span], kinds: Sequence[str]) -> str:
