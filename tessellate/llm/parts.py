@@ -11,7 +11,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessellate.session import ship_package
@@ -22,15 +22,15 @@ def n_parts(docs: DataFrame) -> int:
     return int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def in_parts(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
-    """``part``, ``id`` (as bigint) and ``text`` of all rows that have an id; parts are ranges of ids with about as many rows."""
+def in_parts(docs: DataFrame, id_column: str, text_column: str, **columns: Column) -> DataFrame:
+    """``part``, ``id`` (as bigint) and ``text`` of all rows that have an id; parts are ranges of ids with about as many rows. ``columns`` are kept too."""
     ship_package(docs.sparkSession)
-    rows = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))
+    rows = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"), *(c.alias(n) for n, c in columns.items()))
     parts = n_parts(docs)
     shares = F.array(*(F.lit(i / parts) for i in range(1, parts))) if parts > 1 else F.array(F.lit(0.5))
     bounds = rows.select(F.percentile_approx("id", shares, 10_000)).first()[0] or []
     cuts = F.array(*map(F.lit, sorted(set(bounds)))) if bounds and parts > 1 else F.array().cast("array<bigint>")
-    return rows.select(F.size(F.filter(cuts, lambda cut: cut < F.col("id"))).alias("part"), "id", "text").filter("id IS NOT NULL")
+    return rows.select(F.size(F.filter(cuts, lambda cut: cut < F.col("id"))).alias("part"), "id", "text", *columns).filter("id IS NOT NULL")
 
 
 def in_order(table: pa.Table) -> pa.Table:
