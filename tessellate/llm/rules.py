@@ -10,6 +10,7 @@ the same scan that computes the statistics.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
@@ -31,8 +32,8 @@ class Condition:
     above: bool
     threshold: float
 
-    def column(self) -> Column:
-        return F.col(self.measure) > self.threshold if self.above else F.col(self.measure) <= self.threshold
+    def column(self, found: Column) -> Column:
+        return found[self.measure] > self.threshold if self.above else found[self.measure] <= self.threshold
 
     def holds(self, rows: np.ndarray) -> np.ndarray:
         values = rows[:, MEASURES.index(self.measure)]
@@ -42,6 +43,57 @@ class Condition:
 Rule = tuple[Condition, ...]
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is computed once, however the optimizer moves and repeats expressions."""
+    return F.transform(F.array(value), body)[0]
+
+
+def repeated_words(words: Column) -> Column:
+    """Words inside a run of three that occurs twice or more.
+
+    Most texts repeat no run; only for the others are runs sorted, to find the places of equal ones.
+    """
+    runs = F.slice(F.transform(words, lambda w, i: F.xxhash64(w, F.get(words, i + 1), F.get(words, i + 2))), 1, F.greatest(F.size(words) - 2, F.lit(0)))
+    equal = lambda found, i, at: F.get(found, i + at)["run"] == F.get(found, i)["run"]
+    places = lambda found: F.array_sort(
+        F.transform(F.filter(found, lambda _, i: F.coalesce(equal(found, i, -1), F.lit(False)) | F.coalesce(equal(found, i, 1), F.lit(False))), lambda p: p["at"])
+    )
+    nothing = F.struct(F.lit(0).alias("n"), F.lit(0).alias("end"))
+    covered = lambda found: F.aggregate(
+        places(found), nothing, lambda a, at: F.struct((a["n"] + at + 3 - F.greatest(at, a["end"])).alias("n"), (at + 3).alias("end")), lambda a: a["n"]
+    )
+    in_order = lambda r: F.array_sort(F.transform(r, lambda run, i: F.struct(run.alias("run"), i.alias("at"))))
+    return let(runs, lambda r: F.when(F.size(F.array_distinct(r)) < F.size(r), let(in_order(r), covered)).otherwise(0))
+
+
+def statistics(text: Column) -> Column:
+    """A struct of counts of a text, and of the shares that rules test."""
+    text = F.coalesce(text.cast("string"), F.lit(""))
+    trimmed = F.btrim(text, F.lit(SPACES))
+    words = F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, r"[\x20\x09-\x0D]+"))
+    lines = F.filter(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(SPACES)) != "")
+    counts = F.struct(
+        let(words, lambda w: F.struct(F.size(w).alias("n"), repeated_words(w).alias("repeated"))).alias("words"),
+        let(F.translate(text, SPACES, ""), lambda t: F.struct(F.length(t).alias("n"), (F.length(t) - F.length(F.translate(t, SYMBOLS, ""))).alias("symbols"))).alias("chars"),
+        let(lines, lambda x: F.struct(F.size(x).alias("n"), (F.size(x) - F.size(F.array_distinct(x))).alias("again"))).alias("lines"),
+    )
+    share = lambda part, whole: F.coalesce(F.try_divide(part, whole), F.lit(0.0))
+    return let(
+        counts,
+        lambda c: F.struct(
+            c["words"]["n"].cast("long").alias("n_words"),
+            c["chars"]["n"].cast("long").alias("word_chars"),
+            c["chars"]["symbols"].cast("long").alias("n_symbols"),
+            c["lines"]["again"].cast("long").alias("n_dup_lines"),
+            c["words"]["repeated"].cast("long").alias("n_repeat_words"),
+            share(c["chars"]["n"], c["words"]["n"]).alias("word_length"),
+            share(c["chars"]["symbols"], c["chars"]["n"]).alias("symbol_share"),
+            share(c["lines"]["again"], c["lines"]["n"]).alias("duplicate_line_share"),
+            share(c["words"]["repeated"], c["words"]["n"]).alias("repeat_share"),
+        ),
+    )
+
+
 def text_statistics(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Counts of every whole text, one row per row of ``docs``.
 
@@ -51,54 +103,7 @@ def text_statistics(docs: DataFrame, id_column: str = "doc_id", text_column: str
     three words that occurs twice or more; and the shares that rules test.
     Null and empty texts count as texts without words.
     """
-    text = F.coalesce(F.col("text"), F.lit(""))
-    trimmed = F.btrim(text, F.lit(SPACES))
-    solid = F.translate(text, SPACES, "")
-    split = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text")).select(
-        "id",
-        F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, r"[\x20\x09-\x0D]+")).alias("words"),
-        F.filter(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(SPACES)) != "").alias("lines"),
-        solid.alias("solid"),
-    )
-    counted = split.select(
-        "id",
-        F.size("words").cast("long").alias("n_words"),
-        F.length("solid").cast("long").alias("word_chars"),
-        (F.length("solid") - F.length(F.translate("solid", SYMBOLS, ""))).cast("long").alias("n_symbols"),
-        F.size("lines").cast("long").alias("n_lines"),
-        (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
-        F.expr("slice(transform(words, (w, i) -> xxhash64(w, get(words, i + 1), get(words, i + 2))), 1, greatest(size(words) - 2, 0))").alias("runs"),
-    )
-    # Most texts repeat no run. Only for the others are runs sorted to find the places of equal ones.
-    places = counted.withColumn(
-        "places",
-        F.expr(
-            """CASE WHEN size(array_distinct(runs)) < size(runs) THEN
-                 transform(array_sort(transform(runs, (run, i) -> struct(run, i))), s -> s) END"""
-        ),
-    ).withColumn(
-        "places",
-        F.expr(
-            """array_sort(transform(filter(places, (s, i) -> s.run = get(places, i - 1).run OR s.run = get(places, i + 1).run), s -> s.i))"""
-        ),
-    )
-    covered = F.expr("aggregate(places, named_struct('n', 0L, 'end', 0), (a, i) -> named_struct('n', a.n + i + 3 - greatest(i, a.end), 'end', i + 3)).n")
-    share = lambda part, whole: F.coalesce(F.try_divide(F.col(part), F.col(whole)), F.lit(0.0))
-    return (
-        places.withColumn("n_repeat_words", F.coalesce(covered, F.lit(0)).cast("long"))
-        .select(
-            F.col("id").alias(id_column),
-            "n_words",
-            "word_chars",
-            "n_symbols",
-            "n_dup_lines",
-            "n_repeat_words",
-            share("word_chars", "n_words").alias("word_length"),
-            share("n_symbols", "word_chars").alias("symbol_share"),
-            share("n_dup_lines", "n_lines").alias("duplicate_line_share"),
-            share("n_repeat_words", "n_words").alias("repeat_share"),
-        )
-    )
+    return docs.select(id_column, statistics(F.col(text_column)).alias("found")).select(id_column, "found.*")
 
 
 def grow(rows: np.ndarray, bad: np.ndarray, most: int = 4, cuts: int = 64) -> Rule:
@@ -155,32 +160,35 @@ def learn(labelled: DataFrame, label_column: str = "quality", id_column: str = "
     return rules
 
 
-def verdict(rules: list[Rule]) -> Column:
-    """True for texts to keep: the first rule that holds rejects, and none keeps."""
+def verdict(rules: list[Rule], found: Column) -> Column:
+    """True for texts to keep, by their statistics: the first rule that holds rejects, and none keeps."""
     if not rules:
         return F.lit(True)
-    conditions = [reduce(lambda a, b: a & b, (c.column() for c in rule)) for rule in rules]
+    conditions = [reduce(lambda a, b: a & b, (c.column(found) for c in rule)) for rule in rules]
     listed = reduce(lambda so_far, c: so_far.when(c, False), conditions[1:], F.when(conditions[0], False))
     return listed.otherwise(True)
 
 
-def judge(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text", most_rows: int = 8000) -> DataFrame:
-    """Statistics and verdict of every document.
+def judgement(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text", most_rows: int = 8000) -> Column:
+    """An expression over ``docs``: the statistics of its texts, ``base_failed`` and ``kept``, as a struct.
 
     ``labels`` has ``id_column`` and ``quality``; rules are learned from at
-    most ``most_rows`` of them. Adds to :func:`text_statistics`
-    ``base_failed`` (fewer than 50 words, or more than half of them in
-    repeated runs) and ``kept`` (false if that holds or a rule rejects).
+    most ``most_rows`` of them. ``base_failed`` holds for fewer than 50 words,
+    or more than half of them in repeated runs; ``kept`` is false then, or if
+    a rule rejects the text.
     """
-    chosen = sample_rows(labels.filter(F.col("quality").isNotNull()).select(id_column, "quality"), id_column, most_rows)
-    chosen = F.broadcast(chosen)  # at most most_rows ids and labels
+    chosen = F.broadcast(sample_rows(labels.filter(F.col("quality").isNotNull()).select(id_column, "quality"), id_column, most_rows))
     sample = text_statistics(docs.join(chosen.select(id_column), id_column, "left_semi"), id_column, text_column)
     rules = learn(sample.join(chosen, id_column), id_column=id_column)
-    failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    return text_statistics(docs, id_column, text_column).withColumn("base_failed", failed).withColumn("kept", ~failed & verdict(rules))
+    failed = lambda s: (s["n_words"] < 50) | (100 * s["n_repeat_words"] > 50 * s["n_words"])
+    columns = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    return let(
+        statistics(F.col(text_column)),
+        lambda s: F.struct(*(s[c].alias(c) for c in columns), failed(s).alias("base_failed"), (~failed(s) & verdict(rules, s)).alias("kept")),
+    )
 
 
 def document_rules(spark: SparkSession, base_dir: str) -> DataFrame:
     """Judge all documents by rules learned from the labelled ones."""
-    judged = judge(spark.read.parquet(f"{base_dir}/documents.parquet"), spark.read.parquet(f"{base_dir}/labels.parquet"))
-    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+    documents, labels = (spark.read.parquet(f"{base_dir}/{name}.parquet") for name in ("documents", "labels"))
+    return documents.select("doc_id", judgement(documents, labels).alias("found")).select("doc_id", "found.*")
