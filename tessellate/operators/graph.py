@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessellate.session import cut_lineage
+
 
 def weighted_degree(
     edges: DataFrame, threshold: float = 0.6, src: str = "src", dst: str = "dst", weight: str = "weight",
@@ -49,3 +51,25 @@ def frequent_pairs(df: DataFrame, a: str, b: str, more_than: int = 5) -> DataFra
     ).select("_p.player_a", "_p.player_b")
     counts = both.groupBy("player_a", "player_b").agg(F.count(F.lit(1)).alias("games"))
     return counts.filter(F.col("games") > more_than)
+
+
+def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
+    """``node`` and ``component``, the smallest node that a chain of edges joins it to.
+
+    Both ends of every edge are nodes, so a loop is enough to be one. Every
+    round takes the smallest label among the neighbours and then the label of
+    that label, so a chain's length is about halved each time. Labels are kept
+    in the shared checkpoint folder between rounds.
+    """
+    ends = edges.select(F.col(left).alias("node"), F.col(right).alias("next")).filter("node IS NOT NULL AND next IS NOT NULL")
+    both = cut_lineage(ends.union(ends.select(F.col("next"), F.col("node"))).distinct())
+    labels = cut_lineage(both.groupBy("node").agg(F.min("next").alias("near")).select("node", F.least("node", "near").alias("component")))
+    changed = True
+    while changed:
+        near = both.join(labels.select(F.col("node").alias("next"), F.col("component").alias("near")), "next").groupBy("node").agg(F.min("near").alias("near"))
+        closer = labels.join(near, "node").select("node", F.col("component").alias("before"), F.least("component", "near").alias("component"))
+        above = labels.select(F.col("node").alias("component"), F.col("component").alias("top"))
+        moved = cut_lineage(closer.join(above, "component").select("node", "before", F.least("component", "top").alias("component")))
+        changed = bool(moved.filter("before != component").take(1))
+        labels = moved.select("node", "component")
+    return labels
