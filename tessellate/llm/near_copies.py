@@ -98,7 +98,7 @@ def near_copy_groups(docs: DataFrame, id_column: str = "doc_id", text_column: st
     """
     ship_package(docs.sparkSession)
     rows = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text")).filter("id IS NOT NULL")
-    tables, buckets = math.ceil(math.log(MISSED / 2) / math.log(1 - (percent / 100) ** HASHES)), 4 * n_parts(docs)
+    tables, buckets = math.ceil(math.log(MISSED / 2) / math.log(1 - (percent / 100) ** HASHES)), 2 * n_parts(docs)
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -128,7 +128,7 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     ``kept``, the other words joined by single spaces. Null and empty texts
     have no words.
     """
-    block, buckets = window // 2, 4 * n_parts(docs)
+    block, buckets = window // 2, 2 * n_parts(docs)
     texts = in_parts(docs, id_column, text_column)
 
     def anchors(table: pa.Table) -> pa.Table:
