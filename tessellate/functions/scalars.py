@@ -55,7 +55,7 @@ def parse_number(c: str | Column, pattern: str = PLAIN_NUMBER, to: str = "double
 def coerce_numeric(c: str | Column, to: str = "double") -> Column:
     """Text to number with junk becoming null; integers truncate (via double)."""
     s = strip_ws(col_of(c).cast("string"))
-    as_double = s.try_cast("double")
+    as_double = F.when(s.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"), s.try_cast("double"))
     if to in ("int", "integer", "bigint", "long", "smallint"):
         # Through double so that "2006.0" becomes 2006; the cast truncates.
         return F.when(~F.isnan(as_double), as_double.try_cast(to))
@@ -112,8 +112,8 @@ def year_month(c: str | Column) -> Column:
 
 def days_between(start: str | Column, end: str | Column) -> Column:
     """Whole elapsed days from start to end, floored (two hours is 0 days)."""
-    seconds = F.timestamp_diff("SECOND", col_of(start), col_of(end))
-    return F.floor(seconds / F.lit(86400)).cast("bigint")
+    elapsed = F.timestamp_diff("MICROSECOND", col_of(start), col_of(end))
+    return F.floor(elapsed / F.lit(86_400_000_000)).cast("bigint")
 
 
 def zero_pad(c: str | Column, width: int = 5) -> Column:

@@ -152,7 +152,7 @@ def share_of_total(df: DataFrame, key: str, value: str | Column, top: int | None
     sums = df.groupBy(key).agg(F.sum(col_of(value)).alias(total_col))
     grand = sums.agg(F.sum(total_col).alias("_grand"))
     out = sums.crossJoin(F.broadcast(grand)).select(
-        key, total_col, F.try_divide(F.col(total_col) * 100, F.col("_grand")).alias(share_col)
+        key, total_col, F.try_divide(F.col(total_col).cast("double") * 100, F.col("_grand").cast("double")).alias(share_col)
     )
     out = out.orderBy(F.col(share_col).desc(), F.col(key).asc())
     return out.limit(top) if top else out

@@ -174,8 +174,10 @@ def normality_test(df: DataFrame, col: str | Column, alpha: float = 0.05) -> Dat
 
 
 def log_factorial(x: Column) -> Column:
-    """ln(x!) for a non-negative integer column, as an exact sum of logs."""
-    return F.when(x <= 1, F.lit(0.0)).otherwise(
+    """ln(x!) for a non-negative integer column: a sum of logs, and from 256 on Stirling's series, exact to a double there."""
+    y = x.cast("double")
+    stirling = y * F.log(y) - y + F.log(y * (2 * math.pi)) / 2 + 1 / (12 * y) - 1 / (360 * y * y * y)
+    return F.when(x <= 1, F.lit(0.0)).when(x > 256, stirling).otherwise(
         F.aggregate(F.sequence(F.lit(2).cast("bigint"), x.cast("bigint")), F.lit(0.0), lambda acc, i: acc + F.log(i.cast("double")))
     )
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessellate.operators.aggregate import grouped_mean, grouped_sum
@@ -129,7 +129,8 @@ def case_report(spark: SparkSession, base_dir: str) -> DataFrame:
         F.col("dateRep").alias("key"), F.col("total_cases").cast("double").alias("value_1"),
         F.col("rank").cast("double").alias("value_2"), F.lit(None).cast("date").alias("_o"))
     out = month.unionByName(cont).unionByName(means).unionByName(worst)
-    return out.orderBy("section", "_o", "value_2", "key").drop("_o")
+    rank = F.when(F.col("section") == 4, F.col("value_2"))
+    return out.orderBy("section", "_o", rank, "key").drop("_o")
 
 
 def write_case_report(spark: SparkSession, base_dir: str, out_dir: str) -> None:
@@ -149,3 +150,15 @@ FROM ({CASES_EUROPE_COUNTRY_MEANS_SQL})
 UNION ALL
 SELECT 4, 'Ten worst European days', dateRep, CAST(total_cases AS DOUBLE), CAST(rank AS DOUBLE) FROM ({CASES_EUROPE_WORST_DAYS_SQL})
 """
+
+
+def cases_fortnight_incidence(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cases of the last 14 calendar days per 100,000 inhabitants, for every territory and date with a report."""
+    territory = "countriesAndTerritories"
+    reports = table(spark, base_dir, "daily_cases").select(territory, F.to_date("dateRep", "dd/MM/yyyy").alias("report_date"), "cases", "popData2019")
+    daily = reports.groupBy(territory, "report_date").agg(F.sum("cases").alias("cases"), F.max("popData2019").alias("people"))
+    of_territory = Window.partitionBy(territory)
+    fortnight = of_territory.orderBy(F.unix_date("report_date")).rangeBetween(-13, 0)
+    summed = daily.withColumn("cases_14d", F.sum("cases").over(fortnight)).withColumn("people", F.max("people").over(of_territory))
+    incidence = F.try_divide(F.lit(100000.0) * F.col("cases_14d"), F.col("people"))
+    return summed.select(territory, "report_date", "cases_14d", incidence.alias("incidence"))

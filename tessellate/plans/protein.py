@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessellate.operators.graph import above_average_nodes, weighted_degree
+from tessellate.operators.graph import above_average_nodes, connected_components, weighted_degree
 from tessellate.sources.io import table, write_delimited
 
 DEFAULT_THRESHOLD = 0.6
@@ -57,3 +57,10 @@ def run_degree_jobs(spark: SparkSession, base_dir: str, degree_dir: str, hub_dir
     """The two chained jobs: degrees to one folder, hub nodes to another."""
     write_degrees(protein_weighted_degree(spark, base_dir, t), degree_dir)
     write_degrees(protein_hub_nodes(spark, base_dir, t), hub_dir)
+
+
+def protein_components(spark: SparkSession, base_dir: str, threshold: float = 0.6) -> DataFrame:
+    """Groups of proteins joined by interactions of at least ``threshold``, named by their smallest node, with their size."""
+    kept = table(spark, base_dir, "protein_edges").filter(F.col("weight") >= threshold)
+    groups = connected_components(kept, "src", "dst")
+    return groups.join(groups.groupBy("component").agg(F.count("*").alias("size")), "component").select("node", "component", "size")

@@ -284,3 +284,14 @@ SELECT 4, 'Mean items and cost per invoice', 2, 'AvgCostPerInvoice', AvgCostPerI
 UNION ALL
 SELECT 5, 'Top customers by revenue', rank, CAST(CustomerID AS VARCHAR), Revenue FROM ({CUSTOMER_TOP_REVENUE_SQL})
 """
+
+
+def customer_cohort_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Customers of each first-purchase month who buy again in the same and later months, and their share of the cohort."""
+    bought = table(spark, base_dir, "invoice_lines").filter("CustomerID IS NOT NULL AND Quantity > 0")
+    months = bought.select("CustomerID", (F.year("InvoiceDate") * 12 + F.month("InvoiceDate") - 1).alias("month")).distinct()
+    first = months.groupBy("CustomerID").agg(F.min("month").alias("first"))
+    active = months.join(first, "CustomerID").groupBy("first", (F.col("month") - F.col("first")).alias("months_since")).agg(F.count("*").alias("customers"))
+    whole = active.filter("months_since = 0").select("first", F.col("customers").alias("all"))
+    cohort = F.format_string("%04d-%02d", F.expr("first DIV 12").cast("int"), F.col("first") % 12 + 1)
+    return active.join(whole, "first").select(cohort.alias("cohort"), "months_since", "customers", (F.col("customers") / F.col("all")).alias("retention"))

@@ -98,15 +98,22 @@ def split_records(
 
 
 def quote_aware_fields(c: Column, sep: str = ",") -> Column:
-    """Split at every separator followed by an even number of double quotes
-    up to the end of the text, so separators inside balanced quotes do not
-    split. Empty fields count."""
-    return F.split(c, sep + r'(?=(?:[^"]*"[^"]*")*[^"]*$)', -1)
+    """Split at the separators outside quotes, in one pass over a line.
+
+    The line is cut at its double quotes. Pieces with an even number of
+    quotes behind them lie outside; their separators become line ends, which
+    no line holds, and the rejoined line is split there. Empty fields count.
+    """
+    outside = lambda pieces, i: (F.size(pieces) - 1 - i) % 2 == 0
+    mark = lambda pieces: F.transform(pieces, lambda piece, i: F.when(outside(pieces, i), F.replace(piece, F.lit(sep), F.lit("\n"))).otherwise(piece))
+    return F.split(F.array_join(F.transform(F.array(F.split(c, '"', -1)), mark)[0], '"'), "\n", -1)
 
 
 def unquote(c: Column) -> Column:
     """Strip a field, then remove one leading and one trailing double quote."""
-    return F.regexp_replace(strip_ws(c), r'^"|"$', "")
+    quote, field = F.lit('"'), strip_ws(c)
+    field = F.when(F.startswith(field, quote), F.substr(field, F.lit(2))).otherwise(field)
+    return F.when(F.endswith(field, quote), F.left(field, F.length(field) - 1)).otherwise(field)
 
 
 def split_with_rejects(
@@ -159,7 +166,11 @@ def write_delimited(
     key order and no single task holds all rows.
     """
     out = df.orderBy(*sort_by) if sort_by else df
-    out.write.mode(mode).option("sep", sep).option("header", header).option("escape", '"').csv(path)
+    if header:
+        out.write.mode(mode).option("sep", sep).option("header", True).option("escape", '"').csv(path)
+    else:  # plain lines: values as they are, without quotes or trimming, nulls empty
+        fields = [F.coalesce(F.col(c).cast("string"), F.lit("")) for c in out.columns]
+        out.select(F.concat_ws(sep, *fields).alias("value")).write.mode(mode).text(path)
 
 
 def write_lines(

@@ -26,6 +26,7 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -43,20 +44,38 @@ def table_glob(base_dir: str, name: str) -> str:
 
 
 def job_folder(spark: SparkSession, job: str, source: str) -> str:
-    """Stable folder for one job reading one source: rerunning the job with
-    the same source resumes from its recorded progress."""
-    digest = hashlib.sha1(source.encode()).hexdigest()[:16]
+    """Folder for one job over a stored table: rerunning it on the same files
+    resumes from its recorded progress, and files that were rewritten in place
+    start the job anew. Jobs on a landing folder name a folder of their own."""
+    files = spark.read.format("binaryFile").load(source).select(F.xxhash64("path", "modificationTime", "length").alias("h"))
+    state = files.agg(F.count("h"), F.bit_xor("h")).first()
+    digest = hashlib.sha1(f"{source} {tuple(state)}".encode()).hexdigest()[:16]
     return f"{checkpoint_root(spark)}/stream-{STATE_LAYOUT}-{job}-{digest}"
 
 
 def read_stream(spark: SparkSession, source: str, schema: T.StructType, files_per_batch: int | None = None) -> DataFrame:
-    """Parquet files arriving under ``source``, read with an enforced schema."""
-    reader = spark.readStream.schema(schema)
+    """Parquet files arriving under ``source``, read with an enforced schema.
+
+    By default Spark skips files a week older than the newest; here a file
+    counts however late it arrives.
+    """
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(source)
 
 
+def read_written(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame | None:
+    """A table of this job, or None if it was never written. Any other error
+    stops the job, which would otherwise start from nothing and lose data."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
 def _run(writer, until_idle: bool = True) -> None:
     trigger = {"availableNow": True} if until_idle else {"processingTime": "10 seconds"}
     query = writer.trigger(**trigger).start()
@@ -105,10 +124,8 @@ def run_keyed_totals(
 
 
 def _committed_snapshot(spark: SparkSession, folder: str) -> int | None:
-    try:
-        return spark.read.parquet(f"{folder}/snapshot_commits").agg(F.max("upto")).first()[0]
-    except Exception:
-        return None
+    commits = read_written(spark, f"{folder}/snapshot_commits", "upto long")
+    return None if commits is None else commits.agg(F.max("upto")).first()[0]
 
 
 def current_totals(spark: SparkSession, folder: str, keys: Sequence[str], values: Sequence[str], schema: T.StructType) -> DataFrame:
@@ -118,9 +135,8 @@ def current_totals(spark: SparkSession, folder: str, keys: Sequence[str], values
     the cost does not grow with the age of the job.
     """
     upd_schema = T.StructType([*schema.fields, T.StructField("batch", T.LongType())])
-    try:
-        updates = spark.read.schema(upd_schema).parquet(f"{folder}/updates")
-    except Exception:
+    updates = read_written(spark, f"{folder}/updates", upd_schema)
+    if updates is None:
         return spark.createDataFrame([], schema)
     snap = _committed_snapshot(spark, folder)
     if snap is not None:
@@ -137,10 +153,8 @@ def compact_totals(spark: SparkSession, folder: str, keys: Sequence[str], values
     ``snapshot_commits``, so a crash while writing leaves the previous
     snapshot in force. Re-running is harmless: it rewrites the same snapshot.
     """
-    try:
-        last = spark.read.parquet(f"{folder}/updates").agg(F.max("batch")).first()[0]
-    except Exception:
-        return
+    updates = read_written(spark, f"{folder}/updates", "batch long")
+    last = None if updates is None else updates.agg(F.max("batch")).first()[0]
     if last is None or last == _committed_snapshot(spark, folder):
         return
     totals = current_totals(spark, folder, keys, values, schema)
@@ -171,9 +185,8 @@ def run_append(stream: DataFrame, out_dir: str, folder: str, partition_by: Seque
 
 def last_version(spark: SparkSession, folder: str, before: int | None = None) -> int | None:
     """Largest committed version (below ``before`` when given)."""
-    try:
-        commits = spark.read.parquet(f"{folder}/commits")
-    except Exception:
+    commits = read_written(spark, f"{folder}/commits", "version long")
+    if commits is None:
         return None
     if before is not None:
         commits = commits.filter(F.col("version") < before)

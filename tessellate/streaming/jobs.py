@@ -23,6 +23,7 @@ from tessellate.streaming.incremental import (
     current_version,
     job_folder,
     read_stream,
+    read_written,
     run_append,
     run_keyed_totals,
     run_versioned_merge,
@@ -136,10 +137,8 @@ def run_invoice_ingest(spark: SparkSession, source: str, folder: str | None = No
     lines = read_stream(spark, source, INVOICE_LINES, files_per_batch)
     run_append(lines.withColumn("year_month", year_month("InvoiceDate")), f"{folder}/table", folder, ["year_month"])
     schema = T.StructType([*INVOICE_LINES.fields, T.StructField("year_month", T.StringType())])
-    try:
-        return spark.read.schema(schema).parquet(f"{folder}/table")
-    except Exception:
-        return spark.createDataFrame([], schema)
+    written = read_written(spark, f"{folder}/table", schema)
+    return spark.createDataFrame([], schema) if written is None else written
 
 
 def invoice_ingest_stream(spark: SparkSession, base_dir: str) -> DataFrame:
