@@ -62,6 +62,11 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     in the shared checkpoint folder between rounds.
     """
     ends = edges.select(F.col(left).alias("node"), F.col(right).alias("next")).filter("node IS NOT NULL AND next IS NOT NULL")
+    down = ends.select(F.greatest("node", "next").alias("node"), F.least("node", "next").alias("next")).distinct()
+    low = down.groupBy("node").agg(F.min("next").alias("low"))
+    # A node's edges are moved to its smallest neighbour, where those of a dense group mostly coincide.
+    moved = down.join(low, "node").select(F.col("next").alias("node"), F.col("low").alias("next"))
+    ends = low.select("node", F.col("low").alias("next")).union(moved).distinct()
     both = cut_lineage(ends.union(ends.select(F.col("next"), F.col("node"))).distinct())
     labels = cut_lineage(both.groupBy("node").agg(F.min("next").alias("near")).select("node", F.least("node", "near").alias("component")))
     changed = True
