@@ -51,6 +51,24 @@ def half_keys(sets: list[np.ndarray], n: int) -> np.ndarray:
     return keys
 
 
+def met(keys: np.ndarray, items: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Join the items 0 to n - 1 that hold equal keys, directly or through others; ``items[i]`` holds ``keys[i]``.
+
+    Returns the distinct keys, ascending, the first item of each key's group, and that of each item's group.
+    """
+    distinct, at = np.unique(keys, return_inverse=True)
+    first = np.arange(n)
+    while True:
+        low = np.full(len(distinct), n)
+        np.minimum.at(low, at, first[items])
+        now = first.copy()
+        np.minimum.at(now, items, low[at])
+        now = now[now]
+        if np.array_equal(now, first):
+            return distinct, low, first
+        first = now
+
+
 def linked_groups(sets: list[np.ndarray], percent: int) -> np.ndarray:
     """For each set, the first set of its group; sets are linked if 100 x intersection >= percent x union.
 
@@ -126,7 +144,12 @@ def near_copy_groups(docs: DataFrame, id_column: str = "doc_id", text_column: st
         for batch in batches:
             halves = np.frombuffer(b"".join(batch["keys"].to_pylist()), np.uint64).reshape(-1, 2, tables)
             pairs = mix(halves[:, 0, :, None] * MULTIPLIER + halves[:, 1, None, :] + np.arange(tables, dtype=np.uint64)[:, None])
-            keys, ids = pairs.ravel(), np.repeat(np.asarray(batch["id"]), tables * tables)
+            # Texts that meet here send each key once, under the first of them; a key of its own ties every other text to that one.
+            ids, n = np.asarray(batch["id"]), batch.num_rows
+            keys, holder, first = met(pairs.ravel(), np.repeat(np.arange(n), tables * tables), n)
+            tied = np.flatnonzero(first != np.arange(n))
+            own = mix(ids[tied].astype(np.uint64))
+            keys, ids = np.concatenate([keys, own, own]), np.concatenate([ids[holder], ids[tied], ids[first[tied]]])
             of = by_bucket(keys, buckets)
             columns = [b for b, _ in of], [pack(keys[i], 6) for _, i in of], [pack(np.diff(ids[i], prepend=0), 8) for _, i in of]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int32(), pa.binary(), pa.binary()))], ["bucket", "hashes", "ids"])
@@ -134,12 +157,10 @@ def near_copy_groups(docs: DataFrame, id_column: str = "doc_id", text_column: st
     def meet(table: pa.Table) -> pa.Table:
         keys = np.concatenate([unpack(raw, 6) for raw in table["hashes"].to_pylist()])
         ids = np.concatenate([np.cumsum(unpack(raw, 8).view(np.int64)) for raw in table["ids"].to_pylist()])
-        order = np.lexsort((ids, keys))
-        keys, ids = keys[order], ids[order]
-        begins = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
-        first = np.repeat(ids[begins], np.diff(begins, append=len(ids)))
-        pairs = np.unique(np.column_stack([first, ids])[first != ids], axis=0)
-        return pa.table([pa.array(pairs[:, 0], pa.int64()), pa.array(pairs[:, 1], pa.int64())], ["first", "other"])
+        ids, items = np.unique(ids, return_inverse=True)
+        first = met(keys, items, len(ids))[2]
+        tied = np.flatnonzero(first != np.arange(len(ids)))
+        return pa.table([pa.array(ids[first[tied]], pa.int64()), pa.array(ids[tied], pa.int64())], ["first", "other"])
 
     filled = texts.select("id", "keys").mapInArrow(fill, "bucket int, hashes binary, ids binary")
     families = connected_components(filled.groupBy("bucket").applyInArrow(meet, "first long, other long"), "first", "other")
