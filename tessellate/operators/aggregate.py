@@ -158,21 +158,22 @@ def share_of_total(df: DataFrame, key: str, value: str | Column, top: int | None
     return out.limit(top) if top else out
 
 
-# Most terms match_mentions will broadcast; the list is counted first.
-MAX_MENTION_TERMS = 10_000
-
-
-def match_mentions(docs: DataFrame, terms: DataFrame, text: str, term: str, max_terms: int = MAX_MENTION_TERMS) -> DataFrame:
-    """Theta join: each document matches every term its text contains,
-    ignoring case and word boundaries; a term is a literal, never a pattern.
-    Null text never matches. The term list is broadcast, so its size is
-    checked first and a list longer than ``max_terms`` is refused."""
-    t = terms.select(F.col(term).alias("_term")).distinct()
-    n = t.limit(max_terms + 1).count()
-    if n > max_terms:
-        raise ValueError(f"{n} terms exceed the broadcast limit of {max_terms}")
-    cond = F.contains(F.lower(F.col(text)), F.lower(F.col("_term")))
-    return docs.filter(F.col(text).isNotNull()).join(F.broadcast(t), cond).withColumnRenamed("_term", term)
+def match_mentions(docs: DataFrame, terms: DataFrame, text: str, term: str) -> DataFrame:
+    """Each document with every term its text contains, ignoring case and
+    word boundaries; a term is a literal, never a pattern. Null text never matches.
+
+    Texts and terms meet by the first three characters of the term, which
+    occur somewhere in every text that contains it; only those pairs are
+    compared in full. Equal texts are searched once.
+    """
+    wanted = terms.select(F.col(term).alias("_term")).distinct().withColumn("_start", F.substring(F.lower("_term"), 1, 3))
+    known = docs.filter(F.col(text).isNotNull()).withColumn("_text", F.xxhash64(text))
+    chars = F.split(F.lower(text), "", -1)
+    pairs = F.zip_with(chars, F.slice(chars, 2, F.length(text) + 1), lambda a, b: F.concat(a, b))
+    triples = F.zip_with(pairs, F.slice(chars, 3, F.length(text) + 1), lambda a, b: F.concat(a, b))
+    starts = F.array_distinct(F.concat(F.array(F.lit("")), chars, pairs, triples))
+    found = known.select("_text", F.explode(starts).alias("_start")).distinct().join(wanted, "_start").select("_text", "_term")
+    return known.join(found, "_text").filter(F.contains(F.lower(text), F.lower("_term"))).drop("_text").withColumnRenamed("_term", term)
 
 
 def append_rows(a: DataFrame, b: DataFrame) -> DataFrame:

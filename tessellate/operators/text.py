@@ -222,76 +222,35 @@ def vocabulary(corpus: DataFrame, tokens: str = "tokens") -> DataFrame:
     return dense_ids(counts, [F.col("count").desc(), F.col("word").asc()]).select("word", "count", "id")
 
 
-# Largest vocabulary turned into one broadcast lookup map; larger ones are
-# joined instead.
-MAP_LIMIT = 1_000_000
-
-
-def _lookup_map(vocab: DataFrame, key: str, value: str) -> DataFrame:
-    """One row holding the vocabulary as a map (its size is checked first)."""
-    return vocab.agg(F.map_from_entries(F.collect_list(F.struct(F.col(key), F.col(value)))).alias("_m"))
-
-
-def encode_sequences(
-    corpus: DataFrame, vocab: DataFrame, max_len: int = 20, tokens: str = "tokens", text: str = "text",
-    map_limit: int = MAP_LIMIT,
-) -> DataFrame:
+def encode_sequences(corpus: DataFrame, vocab: DataFrame, max_len: int = 20, tokens: str = "tokens", text: str = "text") -> DataFrame:
     """Each row's tokens as ``max_len`` word ids (unknown words dropped,
     truncated, zero-padded at the end) plus an attention mask.
 
-    A vocabulary of at most ``map_limit`` words (counted first) is broadcast
-    as one map and looked up per row, with no shuffle of the corpus. A
-    larger one is joined: every distinct token list is exploded with its
-    positions, equi-joined to the vocabulary and gathered back in order,
-    and rows pick up their encoding by an equi-join on the token list.
+    Every distinct token list is exploded with its positions, joined to the
+    vocabulary by word and gathered back in order; rows pick up their
+    encoding by the token list. Spark broadcasts a small vocabulary itself.
     """
-    vocab = vocab.select("word", F.col("id").cast("int").alias("id"))
-    if vocab.count() <= map_limit:
-        lookup = _lookup_map(vocab, "word", "id")
-        joined = corpus.crossJoin(F.broadcast(lookup))
-        found = F.slice(
-            F.filter(F.transform(F.col(tokens), lambda t: F.try_element_at(F.col("_m"), t)), lambda x: x.isNotNull()),
-            1, max_len,
-        )
-    else:
-        distinct_lists = corpus.select(F.col(tokens).alias("_toks")).distinct()
-        pos = distinct_lists.select("_toks", F.posexplode("_toks").alias("_pos", "word"))
-        hits = pos.join(vocab.withColumnRenamed("id", "_id"), "word")
-        gathered = hits.groupBy("_toks").agg(F.array_sort(F.collect_list(F.struct("_pos", "_id"))).alias("_hits"))
-        enc = gathered.select("_toks", F.slice(F.transform(F.col("_hits"), lambda h: h["_id"]), 1, max_len).alias("_ids"))
-        joined = corpus.join(enc, corpus[tokens] == enc["_toks"], "left")
-        found = F.coalesce(F.col("_ids"), F.array().cast("array<int>"))
-    pad = F.array_repeat(F.lit(0), F.lit(max_len) - F.size(found))
+    vocab = vocab.select("word", F.col("id").cast("int").alias("_id"))
+    positions = corpus.select(F.col(tokens).alias("_toks")).distinct().select("_toks", F.posexplode("_toks").alias("_pos", "word"))
+    found = positions.join(vocab, "word").groupBy("_toks").agg(F.array_sort(F.collect_list(F.struct("_pos", "_id"))).alias("_hits"))
+    encoded = found.select("_toks", F.slice(F.col("_hits._id"), 1, max_len).alias("_ids"))
+    joined = corpus.join(encoded, corpus[tokens] == encoded["_toks"], "left")
+    ids = F.coalesce(F.col("_ids"), F.array().cast("array<int>"))
+    pad = F.array_repeat(F.lit(0), F.lit(max_len) - F.size(ids))
     return joined.select(
-        F.col(text).alias("text"),
-        F.concat(found, pad).alias("ids"),
-        F.concat(F.array_repeat(F.lit(1), F.size(found)), pad).alias("mask"),
+        F.col(text).alias("text"), F.concat(ids, pad).alias("ids"), F.concat(F.array_repeat(F.lit(1), F.size(ids)), pad).alias("mask")
     )
 
 
-def decode_sequences(
-    df: DataFrame, vocab: DataFrame, ids: str = "ids", text: str = "text", map_limit: int = MAP_LIMIT
-) -> DataFrame:
+def decode_sequences(df: DataFrame, vocab: DataFrame, ids: str = "ids", text: str = "text") -> DataFrame:
     """Id sequences back to space-joined words: 0 is padding and skipped, an
-    unknown id becomes ``?``. Small vocabularies are a broadcast map; larger
-    ones are joined once per distinct sequence."""
-    vocab = vocab.select(F.col("id").cast("int").alias("id"), "word")
-    if vocab.count() <= map_limit:
-        lookup = _lookup_map(vocab, "id", "word")
-        words = F.transform(
-            F.filter(F.col(ids), lambda i: i != 0),
-            lambda i: F.coalesce(F.try_element_at(F.col("_m"), i), F.lit("?")),
-        )
-        return df.crossJoin(F.broadcast(lookup)).select(F.col(text).alias("text"), F.array_join(words, " ").alias("decoded"))
-    seqs = df.select(F.col(ids).alias("_seq")).distinct()
-    pos = seqs.select("_seq", F.posexplode("_seq").alias("_pos", "_id")).filter(F.col("_id") != 0)
-    named = pos.join(vocab.withColumnRenamed("id", "_id"), "_id", "left")
-    gathered = named.groupBy("_seq").agg(
-        F.array_sort(F.collect_list(F.struct("_pos", F.coalesce(F.col("word"), F.lit("?")).alias("w")))).alias("_ws")
-    )
-    dec = gathered.select("_seq", F.array_join(F.transform("_ws", lambda s: s["w"]), " ").alias("_decoded"))
-    joined = df.join(dec, df[ids] == dec["_seq"], "left")
-    return joined.select(F.col(text).alias("text"), F.coalesce(F.col("_decoded"), F.lit("")).alias("decoded"))
+    unknown id becomes ``?``. Each distinct sequence is joined to the vocabulary once."""
+    vocab = vocab.select(F.col("id").cast("int").alias("_id"), "word")
+    positions = df.select(F.col(ids).alias("_seq")).distinct().select("_seq", F.posexplode("_seq").alias("_pos", "_id")).filter("_id != 0")
+    named = positions.join(vocab, "_id", "left").select("_seq", F.struct("_pos", F.coalesce("word", F.lit("?")).alias("word")).alias("_word"))
+    decoded = named.groupBy("_seq").agg(F.array_join(F.array_sort(F.collect_list("_word"))["word"], " ").alias("_decoded"))
+    joined = df.join(decoded, df[ids] == decoded["_seq"], "left")
+    return joined.select(F.col(text).alias("text"), F.coalesce("_decoded", F.lit("")).alias("decoded"))
 
 
 # ---------------------------------------------------------------- entities and sentiment

@@ -47,37 +47,36 @@ def embedding_kmeans_sweep(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _parts(spark: SparkSession, base_dir: str, n: int = VALID_ROWS):
-    """Scaled rows that have a vector, the labelled training rows, and all
-    rows with their part (the holdout counts every row)."""
+    """Scaled rows that have a vector, the classes seen in training, and all
+    rows with their part (the holdout counts every row). ``label_d`` is a
+    label's place among the classes, and -1 for one not seen in training."""
     vecs = _vectors(spark, base_dir)
-    tagged = holdout_first(vecs, "vec_id", n).withColumn("label_d", F.col("label").cast("double"))
+    tagged = holdout_first(vecs, "vec_id", n)
     usable = tagged.filter(F.col("features").isNotNull())
     train = usable.filter((F.col("part") == "train") & F.col("label").isNotNull())
     scaler = models.scale_fit(train, "features", "scaled")
-    return scaler.transform(usable), train, tagged
+    classes = sorted(r[0] for r in train.select(F.col("label").cast("int")).distinct().collect())
+    place = F.array_position(F.array(*map(F.lit, classes)), F.col("label").cast("int")) - 1
+    return scaler.transform(usable).withColumn("label_d", place.cast("double")), classes, tagged
 
 
-def _n_classes(train: DataFrame) -> int:
-    return int(train.agg(F.max("label")).first()[0]) + 1
-
-
-def _score(model, data: DataFrame) -> DataFrame:
+def _score(model, data: DataFrame, classes: list[int]) -> DataFrame:
     out = model.transform(data)
     probs = vector_to_array("probability")
     return out.select(
-        "vec_id", "part", F.col("label").cast("int").alias("label"), F.col("prediction").cast("int").alias("predicted"),
+        "vec_id", "part", F.col("label").cast("int").alias("label"), F.array(*map(F.lit, classes))[F.col("prediction").cast("int")].alias("predicted"),
         F.array_max(probs).alias("probability"),
-        F.try_element_at(probs, (F.col("label") + 1).cast("int")).alias("_p_true"),
+        F.when(F.col("label_d") >= 0, F.get(probs, F.col("label_d").cast("int"))).alias("_p_true"),
     )
 
 
 def embedding_mlp_model(spark: SparkSession, base_dir: str, max_iter: int = 100):
     """Fit the 300-100 network on the training part; return ``(scored rows, metrics)``."""
-    data, train, tagged = _parts(spark, base_dir)
-    n_in = len(train.first()["features"])
+    data, classes, tagged = _parts(spark, base_dir)
+    n_in = len(data.first()["features"])
     fit_rows = data.filter((F.col("part") == "train") & F.col("label").isNotNull())
-    model = models.fit_mlp(fit_rows, "scaled", "label_d", n_in, _n_classes(train), HIDDEN, max_iter)
-    scored = _score(model.setFeaturesCol("scaled"), data)
+    model = models.fit_mlp(fit_rows, "scaled", "label_d", n_in, len(classes), HIDDEN, max_iter)
+    scored = _score(model.setFeaturesCol("scaled"), data, classes)
     unscored = tagged.filter(F.col("features").isNull()).select(
         "vec_id", "part", F.col("label").cast("int").alias("label"), F.lit(None).cast("int").alias("predicted"),
         F.lit(None).cast("double").alias("probability"), F.lit(None).cast("double").alias("_p_true"),
@@ -99,16 +98,15 @@ def embedding_training_curve(spark: SparkSession, base_dir: str, steps=(5, 10, 2
     Training continues from the previous weights in increments, so each
     row shows the same network after ``iterations`` optimiser steps.
     """
-    data, train, _ = _parts(spark, base_dir)
-    n_in = len(train.first()["features"])
-    n_cls = _n_classes(train)
+    data, classes, _ = _parts(spark, base_dir)
+    n_in = len(data.first()["features"])
     data = data.filter(F.col("label").isNotNull())
     fit_rows = data.filter(F.col("part") == "train").cache()
     weights, done, frames = None, 0, []
     for step in steps:
-        model = models.fit_mlp(fit_rows, "scaled", "label_d", n_in, n_cls, HIDDEN, step - done, initial_weights=weights)
+        model = models.fit_mlp(fit_rows, "scaled", "label_d", n_in, len(classes), HIDDEN, step - done, initial_weights=weights)
         weights, done = model.weights, step
-        scored = _score(model.setFeaturesCol("scaled"), data).withColumn("_p_true", F.coalesce("_p_true", F.lit(0.0)))
+        scored = _score(model.setFeaturesCol("scaled"), data, classes).withColumn("_p_true", F.coalesce("_p_true", F.lit(0.0)))
         frames.append(evaluate(scored, "label", "predicted", "_p_true", keys=["part"]).withColumn("iterations", F.lit(step)))
     out = frames[0]
     for f in frames[1:]:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessellate.functions.scalars import clean_name, parse_number
+from tessellate.functions.scalars import clean_name, exact_money, parse_number
 from tessellate.operators.aggregate import column_totals, grouped_sum
 from tessellate.operators.ranking import ranked_top, top_by_sum
 from tessellate.operators.stats import poisson_fit
@@ -117,12 +117,13 @@ SELECT Platform, Genre, SUM(Global_Sales) AS total_sales FROM games GROUP BY Pla
 def games_top_publishers(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` publishers with the largest global sales (null publisher left out)."""
     g = _games(spark, base_dir, "Publisher", "Year", "Global_Sales").filter(F.col("Publisher").isNotNull())
-    return top_by_sum(g, "Publisher", "Global_Sales", k, out="total_sales")
+    top = top_by_sum(g, "Publisher", exact_money("Global_Sales"), k, out="total_sales")
+    return top.withColumn("total_sales", F.col("total_sales").cast("double"))
 
 
 GAMES_TOP_PUBLISHERS_SQL = CLEAN_GAMES_SQL + """
-SELECT CAST(row_number() OVER (ORDER BY total_sales DESC, Publisher) AS INTEGER) AS rank, Publisher, total_sales
-FROM (SELECT Publisher, SUM(Global_Sales) AS total_sales FROM games WHERE Publisher IS NOT NULL GROUP BY Publisher)
+SELECT CAST(row_number() OVER (ORDER BY total_sales DESC, Publisher) AS INTEGER) AS rank, Publisher, CAST(total_sales AS DOUBLE) AS total_sales
+FROM (SELECT Publisher, SUM(CAST(Global_Sales AS DECIMAL(24, 6))) AS total_sales FROM games WHERE Publisher IS NOT NULL GROUP BY Publisher)
 ORDER BY rank LIMIT 10
 """
 

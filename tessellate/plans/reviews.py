@@ -179,7 +179,7 @@ def model_save_reload(spark: SparkSession, base_dir: str, folder: str | None = N
     path = folder or scratch_path(spark, "review-model")
     save_model(model, path)
     fresh = spark.newSession()
-    reloaded = load_model(path)
+    reloaded = load_model(path, fresh)
     rows = unlabelled_reviews(fresh, base_dir)
     keyed = rows.withColumn("_k", F.xxhash64(*[F.col(c) for c in REVIEW_COLUMNS]))
     a = score_table(keyed, model, ["_k", "review_text"]).groupBy("_k", "review_text", "predicted", "prob_true").count()

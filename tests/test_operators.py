@@ -163,13 +163,29 @@ def test_break_even_sides(spark):
     assert rows == {"a": (5.0, 1, "Drama"), "b": (0.0, 0, "Comedy"), "c": (-6.0, -1, "Drama")}
 
 
-def test_match_mentions_refuses_unbounded_terms(spark):
-    import pytest
+def test_match_mentions_equals_comparing_all(spark):
+    texts = ["Ab 12 345", "ab 12 345", "b", "", None, "É日本 x12", "ab 12 345"]
+    words = [str(i) for i in range(400)] + ["", "B", "é日", "日本 X", "ab 12 3456", "x"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "id int, t string")
+    terms = spark.createDataFrame([(w,) for w in [*words, None, "B"]], "term string")
+    got = sorted((r.id, r.term) for r in A.match_mentions(docs, terms, "t", "term").collect())
+    assert got == sorted((i, w) for i, t in enumerate(texts) if t is not None for w in words if w.lower() in t.lower())
 
-    docs = spark.createDataFrame([("a",)], "t string")
-    terms = spark.range(5).selectExpr("CAST(id AS STRING) AS term")
-    with pytest.raises(ValueError):
-        A.match_mentions(docs, terms, "t", "term", max_terms=3)
+
+def test_one_hot_of_named_categories(spark):
+    from tessellate.operators.features import one_hot
+
+    df = spark.createDataFrame([("a",), ("b",), (None,)], "c string")
+    assert sorted(map(tuple, one_hot(df, "c", categories=["b", "z"]).collect())) == [(0.0, 0.0), (0.0, 0.0), (1.0, 0.0)]
+
+
+def test_publishers_with_equal_decimal_sums_rank_by_name(spark, tmp_out):
+    from tessellate.plans.games import games_top_publishers
+
+    # Summed as doubles, 0.1 + 0.2 would come before 0.3.
+    rows = [("B", "0.1"), ("B", "0.2"), ("A", "0.3"), ("C", "N/A"), (None, "9")]
+    spark.createDataFrame(rows, "Publisher string, Global_Sales string").selectExpr("*", "2006.0D AS Year").write.parquet(f"{tmp_out}/games/game_titles.parquet")
+    assert [tuple(r) for r in games_top_publishers(spark, f"{tmp_out}/games").collect()] == [(1, "A", 0.3), (2, "B", 0.3)]
 
 
 def test_equal_degrees_have_no_hub(spark):

@@ -107,6 +107,8 @@ def test_classifier_beats_majority(spark, sf):
     assert set(rows) == {"train", "test"}
     for r in rows.values():
         assert 0 <= r.accuracy <= 1 and r.log_loss >= 0
+    commonest = R.labelled_reviews(spark, sf).filter("part = 'train'").groupBy("label").count().agg({"count": "max"}).first()[0]
+    assert rows["train"].accuracy > commonest / rows["train"].rows
 
 
 def test_score_table_law(spark, sf):
@@ -120,13 +122,17 @@ def test_model_save_reload(spark, sf, tmp_out):
     assert row.rows > 0 and row.mismatches == 0
 
 
-def test_encode_decode_join_path_matches_map_path(spark, sf):
-    corpus = T.clean_corpus(spark.read.parquet(f"{sf}/reviews.parquet"), "review_text")
-    vocab = R.review_vocabulary(spark, sf)
-    by_map = T.encode_sequences(corpus, vocab, 20)
-    by_join = T.encode_sequences(corpus, vocab, 20, map_limit=0)
-    assert sorted(by_map.collect()) == sorted(by_join.collect())
-    assert sorted(T.decode_sequences(by_map, vocab).collect()) == sorted(T.decode_sequences(by_map, vocab, map_limit=0).collect())
+def test_encode_and_decode_small_corpus(spark):
+    rows = [("B a?", ["b", "a"]), ("B a?", ["b", "a"]), ("x", ["x"]), ("", []), ("a a b a", ["a", "a", "b", "a"])]
+    corpus = spark.createDataFrame(rows, "text string, tokens array<string>")
+    vocab = spark.createDataFrame([("a", 9, 1), ("b", 5, 2)], "word string, count long, id long")
+    encoded = T.encode_sequences(corpus, vocab, 3)
+    assert sorted((r.text, r.ids, r["mask"]) for r in encoded.collect()) == [
+        ("", [0, 0, 0], [0, 0, 0]), ("B a?", [2, 1, 0], [1, 1, 0]), ("B a?", [2, 1, 0], [1, 1, 0]),
+        ("a a b a", [1, 1, 2], [1, 1, 1]), ("x", [0, 0, 0], [0, 0, 0]),
+    ]
+    decoded = T.decode_sequences(encoded, vocab.filter("id = 2"))
+    assert sorted(map(tuple, decoded.collect())) == [("", ""), ("B a?", "b ?"), ("B a?", "b ?"), ("a a b a", "? ? b"), ("x", "")]
 
 
 SQL_CASES = [
