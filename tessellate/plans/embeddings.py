@@ -46,6 +46,11 @@ def embedding_kmeans_sweep(spark: SparkSession, base_dir: str) -> DataFrame:
     return embedding_kmeans(spark, base_dir)[0]
 
 
+def embedding_nearest_centroid(spark: SparkSession, base_dir: str, k: int = 3, seed: int = 0) -> DataFrame:
+    """Distance of every vector to the centre of its k-means cluster; the largest ones are outliers."""
+    return models.centre_distances(_vectors(spark, base_dir).filter("features IS NOT NULL"), "features", k, seed, key="vec_id")
+
+
 def _parts(spark: SparkSession, base_dir: str, n: int = VALID_ROWS):
     """Scaled rows that have a vector, the classes seen in training, and all
     rows with their part (the holdout counts every row). ``label_d`` is a

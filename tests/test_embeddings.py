@@ -47,3 +47,14 @@ def test_odd_rows_without_vectors(spark, data_root):
     assert scored.filter("predicted IS NULL").count() == spark.read.parquet(f"{odd}/embeddings.parquet").filter("embedding IS NULL").count()
     assert M.embedding_kmeans_sweep(spark, odd).count() > 0
     assert M.embedding_training_curve(spark, odd, steps=(5, 10)).count() == 4
+
+
+def test_distances_to_own_centre(spark, sf):
+    found = {r.vec_id: r for r in M.embedding_nearest_centroid(spark, sf).collect()}
+    vectors = {r.vec_id: np.array(r.embedding, float) for r in spark.read.parquet(f"{sf}/embeddings.parquet").filter("embedding IS NOT NULL").collect()}
+    assert found.keys() == vectors.keys()
+    centres = [np.mean([v for i, v in vectors.items() if found[i].cluster == c], axis=0) for c in range(3)]
+    for i, v in vectors.items():
+        distances = [np.linalg.norm(v - c) for c in centres]
+        assert abs(distances[found[i].cluster] - found[i].distance) <= 1e-6 * max(found[i].distance, 1e-9)
+        assert found[i].distance <= min(distances) * (1 + 1e-6)
