@@ -7,7 +7,7 @@ whose inner probabilities the caller supplies.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 
@@ -95,37 +95,51 @@ class RecurrentModel:
             d[np.arange(len(rows)), np.searchsorted(words, wanted[rows])] -= 1
             g["word"][words], g["word_bias"][words] = d.T @ flat[rows], d.sum(0)
             back[rows] += d @ w["word"][words]
-        back, dh = back.reshape(len(before), -1, STATE), np.zeros_like(h)
+        back, dh, read = back.reshape(len(before), -1, STATE), np.zeros_like(h), []
         for (word, old, reset, keep, new, un), out in zip(reversed(kept), reversed(back)):
             dh = dh + out
             dnew = dh * (1 - keep) * (1 - new**2)
             da = np.concatenate([dnew * un * reset * (1 - reset), dh * (old - new) * keep * (1 - keep), dnew], 1)
             du = np.concatenate([da[:, : 2 * STATE], dnew * reset], 1)
-            np.add.at(g["input"], word, da)
+            read.append(da)
             g["state"] += old.T @ du
             dh = dh * keep + du @ w["state"].T
+        order = np.argsort(before, axis=None, kind="stable")
+        words, begins = np.unique(before.ravel()[order], return_index=True)
+        g["input"][words] = np.add.reduceat(np.concatenate(read[::-1])[order], begins)
         return {k: v / len(wanted) for k, v in g.items()}, h
 
-    def train(self, stream: np.ndarray, start: int, batch: int = 64, rate: float = 0.01, passes: int = 2) -> RecurrentModel:
-        """Truncated backpropagation over ``batch`` parallel stretches of one stream of word numbers (Adam)."""
-        length = len(stream) // batch
-        if length < 2:
+    def train(self, stream: np.ndarray, start: int, batch: int = 512, rate: float = 0.01, least_steps: int = 60) -> RecurrentModel:
+        """Truncated backpropagation over parallel stretches of one stream of word numbers (Adam).
+
+        Stretches overlap by a few words where the stream can't be cut evenly, so every word is learned from.
+        Short streams have fewer stretches than ``batch``, for at least ``least_steps`` updates.
+        """
+        if not len(stream):
             return self
-        target = stream[: length * batch].reshape(batch, length).T
-        before = np.concatenate([np.full((1, batch), start), target[:-1]])
+        batch = min(max(len(stream) // (WINDOW * least_steps), 1), batch)
+        length = -(-len(stream) // batch)
+        places = np.arange(batch) * (len(stream) - length) // max(batch - 1, 1) + np.arange(length)[:, None]
+        target, before = stream[places], np.append(start, stream[:-1])[places]
         first, second = ({k: np.zeros_like(v) for k, v in self.weights.items()} for _ in range(2))
-        t = 0
-        for _ in range(passes):
-            h = np.zeros((batch, STATE), np.float32)
-            for at in range(0, length, WINDOW):
-                g, h = self.gradients(h, before[at : at + WINDOW], target[at : at + WINDOW])
-                t += 1
-                for k, v in g.items():
-                    first[k] += 0.1 * (v - first[k])
-                    second[k] += 0.01 * (v * v - second[k])
-                    self.weights[k] -= (rate * first[k] / (1 - 0.9**t) / (np.sqrt(second[k] / (1 - 0.99**t)) + 1e-8)).astype(np.float32)
+        h = np.zeros((batch, STATE), np.float32)
+        for t, at in enumerate(range(0, length, WINDOW), 1):
+            g, h = self.gradients(h, before[at : at + WINDOW], target[at : at + WINDOW])
+            for k, v in g.items():
+                first[k] += 0.1 * (v - first[k])
+                second[k] += 0.01 * (v * v - second[k])
+                self.weights[k] -= (rate * first[k] / (1 - 0.9**t) / (np.sqrt(second[k] / (1 - 0.99**t)) + 1e-8)).astype(np.float32)
         return self
 
+    def flat(self) -> np.ndarray:
+        """All weights in one row."""
+        return np.concatenate([w.ravel() for w in self.weights.values()])
+
+    def with_flat(self, row: np.ndarray) -> RecurrentModel:
+        """This model with the weights of such a row."""
+        parts = np.split(row, np.cumsum([w.size for w in self.weights.values()])[:-1])
+        return replace(self, weights={k: part.reshape(w.shape).copy() for (k, w), part in zip(self.weights.items(), parts)})
+
     def text_scores(self, words: np.ndarray, first: np.ndarray, start: int, steps: int = 32) -> np.ndarray:
         """Log probability of each whole text; text i has the word numbers first[i] to first[i + 1].
 

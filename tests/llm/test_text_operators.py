@@ -187,6 +187,15 @@ def test_text_probabilities(docs, empty):
     assert scoring.text_probabilities(empty).collect() == []
 
 
+def test_word_order_is_learned_from_the_ends_of_long_texts(spark):
+    rng = random.Random(4)
+    turns = ["north", "east", "south", "west"]
+    texts = [" ".join(rng.choices(WORDS, k=2100) + turns * 500) for _ in range(30)] + [" ".join(turns * 50)]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = by_id(scoring.text_probabilities(frame, F.col("doc_id") < 30))[30]
+    assert found.score > found.base_score / 2
+
+
 def test_archives_round_trip(spark, tmp_path):
     payloads = [b"x" * 150, b"x" * 150, b"small", b"small", b"", "é\r\n\r\nWARC/1.1\r\n".encode() * 20]
     about = b"1 0 Example\nURL IP-address Archive-date Content-type Archive-length\n"
