@@ -10,11 +10,11 @@ or the encoded piece that holds it, stands in the original text.
 from __future__ import annotations
 
 import base64
-import binascii
 import re
 import zlib
 from bisect import bisect_right
 from collections.abc import Callable, Iterator
+from itertools import accumulate
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,8 +26,11 @@ KINDS = ("assign", "access", "hex")
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII | re.IGNORECASE)
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{16,}")
-#: Hexadecimal keys and base64 both are long runs of these characters.
-LONG_RUN = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+LONG_RUN = re.compile(r"[A-Za-z0-9+/_-]{16,}")
+#: Base64 may be wrapped: runs that only a line break and an indent part are one block.
+BLOCK = re.compile(r"[A-Za-z0-9+/_-]{16,}(?:\r?\n[\x20\t]*[A-Za-z0-9+/_-]+)*={0,2}")
+BLOCK_LINE = re.compile(r"[A-Za-z0-9+/_-]+")
+CONTROL = re.compile(rb"[\x00-\x08\x0e-\x1f\x7f]")
 PERCENT = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 UNICODE = re.compile(r"(?:\\u[0-9A-Fa-f]{4})+")
 ASSIGN_WORDS = ("passw", "secret", "token", "api")
@@ -79,29 +82,59 @@ def from_escapes(run: str) -> str:
     return bytes.fromhex(run.replace("\\u", "")).decode("utf-16-be", "replace")
 
 
-def from_base64(run: str) -> Iterator[str]:
-    """Texts behind a base64 run: none if it isn't base64 of text or of compressed text."""
-    body = run.rstrip("=").replace("-", "+").replace("_", "/")
-    try:
-        raw = base64.b64decode(body + "=" * (-len(body) % 4))
-    except binascii.Error:
+def unpacked(raw: memoryview) -> Iterator[str]:
+    """Compressed text in parts; none if ``raw`` doesn't begin like gzip or zlib data."""
+    if raw[:2] != b"\x1f\x8b" and (raw[:1] != b"\x78" or int.from_bytes(raw[:2], "big") % 31):
         return
-    if raw[:2] == b"\x1f\x8b" or (raw[:1] == b"\x78" and len(raw) > 2 and int.from_bytes(raw[:2], "big") % 31 == 0):
-        engine, before, rest = zlib.decompressobj(47), "", raw
-        try:
-            while rest and not engine.eof:
-                part = engine.decompress(rest, INFLATE_CHARS).decode("utf-8", "replace")
-                rest = engine.unconsumed_tail
-                yield before + part
-                before = part[-OVERLAP_CHARS:]
-        except zlib.error:
-            pass  # plain text may begin like compressed text
+    engine, before, rest = zlib.decompressobj(47), "", raw
     try:
-        text = raw.decode()
-    except UnicodeDecodeError:
-        return
-    if text.isprintable() or not re.search(r"[\x00-\x08\x0e-\x1f\x7f]", text):
-        yield text
+        while rest and not engine.eof:
+            part = engine.decompress(rest, INFLATE_CHARS).decode("utf-8", "replace")
+            rest = engine.unconsumed_tail
+            yield before + part
+            before = part[-OVERLAP_CHARS:]
+    except zlib.error:
+        pass  # plain text may begin like compressed text
+
+
+def from_base64(block: re.Match) -> Iterator[tuple[str, int, int]]:
+    """Texts, plain or compressed, behind a match of ``BLOCK``, and where the base64 of each begins and ends.
+
+    Base64 may begin with any line, or after a path or name that is glued to
+    it, and plain text may end with any line. Each of the four ways to cut the
+    block into groups of four is decoded once, and its bytes are read once,
+    however many places there are to begin.
+    """
+    lines = [m.span() for m in BLOCK_LINE.finditer(block.string, *block.span())]
+    body = "".join(block.string[a:b] for a, b in lines)
+    ends = list(accumulate(b - a for a, b in lines))
+    begins = sorted({0, *ends, *(m.end() for m in re.finditer("[/_-]", body))})
+    body = body.replace("-", "+").replace("_", "/")
+    for turn in range(4):
+        places = [p for p in begins if p % 4 == turn and len(body) - p >= 16]
+        if not places:
+            continue
+        groups = body[turn : len(body) - ((len(body) - turn) % 4 == 1)]
+        raw = base64.b64decode(groups + "=" * (-len(groups) % 4))
+        view, control, read = memoryview(raw), -1, 0
+        for place in places:
+            at, line = (place - turn) // 4 * 3, bisect_right(ends, place)
+            start = lines[line][1] - ends[line] + place
+            yield from ((text, start, block.end()) for text in unpacked(view[at:]))
+            if at < read:
+                continue  # part of a text that another place begins
+            if control < at:
+                found = CONTROL.search(raw, at)
+                control = found.start() if found else len(raw)
+            try:
+                str(view[at:control], "utf-8")
+                read = control
+            except UnicodeDecodeError as error:
+                read = at + error.start
+            last = bisect_right(ends, place + (4 * (read - at) + 3) // 3) - 1
+            if last >= line and ends[last] - place >= 16:
+                text = str(view[at : at + (ends[last] - place) * 3 // 4], "utf-8", "ignore")
+                yield text, start, block.end() if last == len(lines) - 1 else lines[last][1]
 
 
 def find_secrets(text: str) -> tuple[list[Span], list[Span]]:
@@ -121,8 +154,8 @@ def find_secrets(text: str) -> tuple[list[Span], list[Span]]:
             inner.append(unescaped(layer, PERCENT, unquote))
         if "\\u" in layer and UNICODE.search(layer):
             inner.append(unescaped(layer, UNICODE, from_escapes))
-        for run in runs:
-            inner += [(decoded, lambda start, end, run=run: run.span()) for decoded in from_base64(run[0])]
+        for block in BLOCK.finditer(layer):
+            inner += [(decoded, lambda start, end, piece=(a, b): piece) for decoded, a, b in from_base64(block)]
         for decoded, within in inner:
             if decoded and decoded not in seen:
                 seen.add(decoded)

@@ -162,6 +162,16 @@ def test_secrets_in_layers(spark):
     assert found[3].spans == found[4].spans == found[5].spans == ""
 
 
+def test_secrets_in_wrapped_and_glued_base64():
+    rng = random.Random(5)
+    inner = 'token = "abcdef0123456789" ' + "".join(rng.choices("ghijklmnop", k=200))
+    lines = lambda raw, width: "\n".join(re.findall(f".{{1,{width}}}", base64.b64encode(raw).decode()))
+    packed, plain = lines(gzip.compress(inner.encode()), 64), lines(b"x" * 40 + inner[:50].encode(), 64)
+    for before, piece, after in (("", packed, ""), ("internationalization\n", packed, ""), ("key_", packed, ""), ("", plain, "\nthe end"), ("/d/", lines(inner.encode(), 999), " end")):
+        assert "\n" in piece or before == "/d/"
+        assert secrets.find_secrets(before + piece + after)[1][0] == ("assign", len(before), len(before + piece))
+
+
 def test_personal_data_is_redacted(spark):
     texts = ["mail a.b@c.example.org, call +1 (017) 555-7713", "card 4111 1111 1111 1111 at 10.0.0.255", "4111 1111 1111 1112 and 10.0.0.256", None, ""]
     frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
