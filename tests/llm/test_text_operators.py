@@ -182,6 +182,17 @@ def test_personal_data_is_redacted(spark):
     assert found[0].rules == "email:5:22,phone:29:46" and found[4].spans == ""
 
 
+def test_personal_data_in_loose_formats_is_added(spark):
+    rng, plain = random.Random(6), "some words of a letter that asks for more".split()
+    number = lambda n: "".join(rng.choices("123456789", k=n))
+    strict = [lambda: f"+1 ({number(3)}) 555-{number(4)}", lambda: f"{rng.choice(plain)}.{number(2)}@mail.example.com", lambda: number(16), lambda: number(10)]
+    rows = [(i, " ".join([*rng.choices(plain, k=5), strict[i % 4](), *rng.choices(plain, k=5)])) for i in range(600)]
+    model = pii.fit(spark.createDataFrame(rows, "doc_id long, text string"))
+    for text, kind, piece in (("call 1 (217) 555-7713 now", "phone", "1 (217) 555-7713"), ("ask jo.fox [at] host.example.org, please", "email", "jo.fox [at] host.example.org")):
+        assert model.extra_spans(text, pii.rule_spans(text)) == [(kind, text.index(piece), text.index(piece) + len(piece))]
+    assert model.extra_spans("number 1694893019 of the list", []) == []
+
+
 def test_text_probabilities(docs, empty):
     found = by_id(scoring.text_probabilities(docs, F.col("doc_id") != 9))
     counts: dict = {}
