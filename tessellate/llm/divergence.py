@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tessellate.llm.parts import n_parts
 from tessellate.llm.words import slices, words_of
-from tessellate.session import cut_lineage, ship_package
+from tessellate.session import scratch_path, ship_package
 
 #: Shares of a group's words are whole numbers of this many parts.
 PARTS = 1_000_000_000
@@ -57,18 +57,28 @@ def term_counts(docs: DataFrame) -> DataFrame:
                 row = np.repeat(np.arange(len(text)), n_sources[text])
                 entry = np.arange(len(row)) + np.repeat((np.cumsum(n_sources) - n_sources)[text] - np.cumsum(n_sources[text]) + n_sources[text], n_sources[text])
                 lang, source = part["lang"].dictionary_encode(), entries.field("source").dictionary_encode()
-                place = np.asarray(lang.indices)[text[row]] * len(source.dictionary) + np.asarray(source.indices)[entry]
-                group, to = np.unique(place * len(names) + term[row], return_inverse=True)
-                copies, totals = np.asarray(entries.field("copies"))[entry], np.zeros((2, len(group)), np.int64)
+                place = (np.asarray(lang.indices)[text[row]] * len(names) + term[row]) * len(source.dictionary) + np.asarray(source.indices)[entry]
+                place, to = np.unique(place, return_inverse=True)
+                copies, totals = np.asarray(entries.field("copies"))[entry], np.zeros((2, len(place)), np.int64)
                 np.add.at(totals[0], to, n[row] * copies)
                 np.add.at(totals[1], to, copies)
-                place, term = np.divmod(group, max(len(names), 1))
-                of_lang, of_source = np.divmod(place, max(len(source.dictionary), 1))
-                columns = lang.dictionary.take(pa.array(of_lang)), source.dictionary.take(pa.array(of_source)), names.take(pa.array(term)), *map(pa.array, totals)
-                yield pa.RecordBatch.from_arrays(list(columns), ["lang", "source", "term", "n", "docs"])
+                place, of_source = np.divmod(place, max(len(source.dictionary), 1))
+                begins = np.flatnonzero(np.diff(place, prepend=-1))
+                of_lang, of_term = np.divmod(place[begins], max(len(names), 1))
+                held = pa.StructArray.from_arrays([source.dictionary.take(pa.array(of_source)), *map(pa.array, totals)], ["source", "n", "docs"])
+                held = pa.ListArray.from_arrays(pa.array(np.append(begins, len(place)), pa.int32()), held)
+                yield pa.RecordBatch.from_arrays([lang.dictionary.take(pa.array(of_lang)), names.take(pa.array(of_term)), held], ["lang", "term", "held"])
 
-    counts = texts.mapInArrow(count, "lang string, source string, term string, n long, docs long")
-    return counts.groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
+    # One exchange brings all counts of a term together; each task sends it once a language and slice.
+    counts = texts.mapInArrow(count, "lang string, term string, held array<struct<source: string, n: bigint, docs: bigint>>").repartition("lang", "term")
+    return counts.select("lang", "term", F.inline("held")).groupBy("lang", "term", "source").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
+
+
+def stored(rows: DataFrame) -> DataFrame:
+    """The rows as a table in shared storage, whose size lets Spark choose its joins."""
+    path = scratch_path(rows.sparkSession, "divergence")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def share(n: Column, total: Column) -> Column:
@@ -95,14 +105,14 @@ def source_divergence(docs: DataFrame, lang_column: str = "lang", source_column:
     gives no rows; repeated rows are documents of their own.
     """
     rows = docs.select(*(F.coalesce(F.col(c).cast("string"), F.lit("")).alias(n) for c, n in ((lang_column, "lang"), (source_column, "source"), (text_column, "text"))))
-    counts = cut_lineage(term_counts(rows))
-    terms = counts.groupBy("lang", "term").agg(F.sum("n").alias("n_lang"), F.sum("docs").alias("docs")).filter(F.col("docs") >= least_docs).drop("docs")
-    of_lang = terms.groupBy("lang").agg(F.count("*").alias("v"), (F.count("*") + F.sum("n_lang")).alias("lang_total"))
-    kept = cut_lineage(counts.drop("docs").join(terms, ["lang", "term"]))
+    term = Window.partitionBy("lang", "term")
+    counts = term_counts(rows).withColumns({"docs": F.sum("docs").over(term), "n_lang": F.sum("n").over(term), "first": F.min("source").over(term) == F.col("source")})
+    kept = stored(counts.filter(F.col("docs") >= least_docs).drop("docs"))
+    of_lang = kept.groupBy("lang").agg(F.count_if("first").alias("v"), (F.count_if("first") + F.sum("n")).alias("lang_total"))
     sums = kept.groupBy("lang", "source").agg(F.sum("n").alias("total"), F.count("*").alias("held"))
     groups = rows.select("lang", "source").distinct().join(sums, ["lang", "source"], "left").join(of_lang, "lang", "left")
     groups = groups.select("lang", "source", F.coalesce("v", F.lit(0)).alias("v"), (F.coalesce("total", F.lit(0)) + F.coalesce("v", F.lit(0))).alias("total"), F.coalesce("held", F.lit(0)).alias("held"), "lang_total")
-    groups = cut_lineage(groups.withColumn("absent", F.when(F.col("v") > 0, share(F.lit(0), F.col("total")))))
+    groups = stored(groups.withColumn("absent", F.when(F.col("v") > 0, share(F.lit(0), F.col("total")))))
     shares = kept.join(groups.select("lang", "source", "total", "lang_total"), ["lang", "source"]).select("lang", "source", "term", "n", share(F.col("n"), F.col("total")).alias("p"), share(F.col("n_lang"), F.col("lang_total")).alias("q"))
 
     # Over all terms of a source against the other's share of an absent term: one sum for each distinct count.
@@ -113,30 +123,29 @@ def source_divergence(docs: DataFrame, lang_column: str = "lang", source_column:
     plain = levels.join(others, "lang").groupBy("lang", "source", "item").agg(F.sum(F.col("terms") * gap(F.col("p"), F.col("absent"))).alias("value"))
 
     # What the other's own terms change about that.
-    by_term = shares.groupBy("lang", "term").agg(F.collect_list(F.struct("source", "p")).alias("held")).withColumn("task", F.pmod(F.xxhash64("term"), F.lit(n_parts(docs))))
-    absents = groups.filter("v > 0").groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("source", "absent"))).alias("absents"))
-
-    def compare(key: tuple, table: pa.Table) -> pa.Table:
-        table = table.combine_chunks()
-        names, absent = (table["absents"].chunk(0)[0].values.field(f) for f in ("source", "absent"))
-        absent, held = np.asarray(absent), table["held"].combine_chunks()
-        term, of = np.repeat(np.arange(len(held)), np.asarray(held.value_lengths())), held.flatten()
-        source, p = np.asarray(pc.index_in(of.field("source"), names)), np.asarray(of.field("p"))
+    tasks = n_parts(docs)
+
+    def compare(key: tuple, table: pa.Table, about: pa.Table) -> pa.Table:
+        about = about.sort_by("source").combine_chunks()
+        names, absent, p = about["source"].combine_chunks(), np.asarray(about["absent"]), np.asarray(table["p"])
+        source, term = np.asarray(pc.index_in(table["source"].combine_chunks(), names)), table["term"].combine_chunks().dictionary_encode()
         order = np.argsort(source, kind="stable")
-        source, term, p = source[order], term[order], p[order]
+        n_terms, source, term, p = len(term.dictionary), source[order], np.asarray(term.indices)[order], p[order]
         begins = np.searchsorted(source, np.arange(len(names) + 1))
         present = np.flatnonzero(np.diff(begins))
         value = np.zeros((len(names), len(present)), np.int64)
-        for i in range(len(names)):
-            own = np.full(len(held), absent[i])
+        for i in range(len(names) if len(present) else 0):
+            own = np.full(n_terms, absent[i])
             own[term[begins[i] : begins[i + 1]]] = p[begins[i] : begins[i + 1]]
             own = own[term]
-            change = (own - p) ** 2 // p - (own - absent[source]) ** 2 // absent[source]
-            value[i] = np.add.reduceat(change, begins[present])
-        a, b = np.divmod(np.arange(value.size), len(present))
-        return pa.table([names.take(pa.array(a)), names.take(pa.array(present[b])), pa.array(value.ravel())], ["source", "item", "value"]).add_column(0, "lang", pa.array([key[0].as_py()] * value.size, pa.string()))
-
-    changes = by_term.join(absents, "lang").groupBy("lang", "task").applyInArrow(compare, "lang string, source string, item string, value long")
+            value[i] = np.add.reduceat((own - p) ** 2 // p - (own - absent[source]) ** 2 // absent[source], begins[present])
+        a, b = np.divmod(np.arange(value.size), max(len(present), 1))
+        columns = pa.array([key[0].as_py()] * value.size, pa.string()), names.take(pa.array(a)), names.take(pa.array(present[b])), pa.array(value.ravel())
+        return pa.table(list(columns), ["lang", "source", "item", "value"])
+
+    dealt = shares.select("lang", F.pmod(F.xxhash64("term"), F.lit(tasks)).alias("task"), "term", "source", "p").groupBy("lang", "task")
+    about = groups.filter("v > 0").select("lang", "source", "absent", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(tasks - 1).cast("long"))).alias("task")).groupBy("lang", "task")
+    changes = dealt.cogroup(about).applyInArrow(compare, "lang string, source string, item string, value long")
     every = groups.select("lang", "source").join(others.select("lang", "item"), "lang").withColumn("value", F.lit(0))
     pairs = plain.union(changes).union(every.select("lang", "source", "item", "value")).filter("source != item").groupBy("lang", "source", "item").agg(F.sum("value").alias("value"))
     widest = shares.filter("p > q").select("lang", "source", F.col("term").alias("item"), gap(F.col("p"), F.col("q")).alias("value"))
