@@ -143,7 +143,10 @@ def near_copy_groups(docs: DataFrame, id_column: str = "doc_id", text_column: st
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             halves = np.frombuffer(b"".join(batch["keys"].to_pylist()), np.uint64).reshape(-1, 2, tables)
-            pairs = mix(halves[:, 0, :, None] * MULTIPLIER + halves[:, 1, None, :] + np.arange(tables, dtype=np.uint64)[:, None])
+            # The first half alone chooses the bucket: like texts meet in no more buckets than they share first halves, however many there are.
+            table = np.arange(tables, dtype=np.uint64)
+            first_half = mix(halves[:, 0] * MULTIPLIER + table)[:, :, None] & np.uint64(0xFFFFFFFF00000000)
+            pairs = first_half | mix(halves[:, 0, :, None] * MULTIPLIER + halves[:, 1, None, :] + table[:, None]) & np.uint64(0xFFFFFFFF)
             # Texts that meet here send each key once, under the first of them; a key of its own ties every other text to that one.
             ids, n = np.asarray(batch["id"]), batch.num_rows
             keys, holder, first = met(pairs.ravel(), np.repeat(np.arange(n), tables * tables), n)

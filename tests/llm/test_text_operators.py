@@ -232,3 +232,18 @@ def test_archives_round_trip(spark, tmp_path):
         assert (back[i].payload_bytes, back[i].payload_digest) == (len(payload), hashlib.sha256(payload).hexdigest())
         assert back[i].record_type == ("revisit" if i == 1 else "response") and back[i].date == "2024-01-02T03:04:05Z"
     assert back[1].refers_to == back[0].record_id and bytes(back[5].payload) == payloads[5]
+
+
+def test_pairs_at_the_threshold_are_found(spark):
+    rng = random.Random(8)
+    rows = []
+    for i in range(500):
+        words = [f"p{i}-{j}" for j in range(222)]  # 220 runs of three words
+        changed = list(words)
+        for at in rng.sample(range(3, 219, 5), 5) + [1]:  # each change replaces up to three runs
+            changed[at] = "new"
+        rows += [(2 * i, " ".join(words)), (2 * i + 1, " ".join(changed))]
+    found = by_id(near_copies.near_copy_groups(spark.createDataFrame(rows, "doc_id long, text string"), width=3, percent=85))
+    runs = lambda text: {tuple(text.split()[i : i + 3]) for i in range(220)}
+    assert all(85 * len(runs(a) | runs(b)) <= 100 * len(runs(a) & runs(b)) <= 88 * len(runs(a) | runs(b)) for (_, a), (_, b) in zip(rows[::2], rows[1::2]))
+    assert all(found[i].component_id == i - i % 2 for i in found)
