@@ -16,7 +16,6 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessellate.llm.parts import n_parts
 from tessellate.llm.words import slices, words_of
 from tessellate.session import scratch_path, ship_package
 
@@ -24,6 +23,8 @@ from tessellate.session import scratch_path, ship_package
 PARTS = 1_000_000_000
 #: Bytes of text whose counts one task adds up before it hands them on.
 SLICE_BYTES = 32_000_000
+#: Counts of terms that one task compares at a time.
+TASK_COUNTS = 500_000
 #: Every byte as it counts in a term: A-Z in lower case, other ASCII characters as a space.
 _FOLD = np.array([b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b >= 128 else 32 for b in range(256)], np.uint8)
 
@@ -108,12 +109,12 @@ def source_divergence(docs: DataFrame, lang_column: str = "lang", source_column:
     term = Window.partitionBy("lang", "term")
     counts = term_counts(rows).withColumns({"docs": F.sum("docs").over(term), "n_lang": F.sum("n").over(term), "first": F.min("source").over(term) == F.col("source")})
     kept = stored(counts.filter(F.col("docs") >= least_docs).drop("docs"))
-    of_lang = kept.groupBy("lang").agg(F.count_if("first").alias("v"), (F.count_if("first") + F.sum("n")).alias("lang_total"))
+    of_lang = kept.groupBy("lang").agg(F.count_if("first").alias("v"), (F.count_if("first") + F.sum("n")).alias("lang_total"), F.ceil(F.count("*") / TASK_COUNTS).alias("tasks"))
     sums = kept.groupBy("lang", "source").agg(F.sum("n").alias("total"), F.count("*").alias("held"))
     groups = rows.select("lang", "source").distinct().join(sums, ["lang", "source"], "left").join(of_lang, "lang", "left")
-    groups = groups.select("lang", "source", F.coalesce("v", F.lit(0)).alias("v"), (F.coalesce("total", F.lit(0)) + F.coalesce("v", F.lit(0))).alias("total"), F.coalesce("held", F.lit(0)).alias("held"), "lang_total")
+    groups = groups.select("lang", "source", F.coalesce("v", F.lit(0)).alias("v"), (F.coalesce("total", F.lit(0)) + F.coalesce("v", F.lit(0))).alias("total"), F.coalesce("held", F.lit(0)).alias("held"), "lang_total", "tasks")
     groups = stored(groups.withColumn("absent", F.when(F.col("v") > 0, share(F.lit(0), F.col("total")))))
-    shares = kept.join(groups.select("lang", "source", "total", "lang_total"), ["lang", "source"]).select("lang", "source", "term", "n", share(F.col("n"), F.col("total")).alias("p"), share(F.col("n_lang"), F.col("lang_total")).alias("q"))
+    shares = kept.join(groups.select("lang", "source", "total", "lang_total", "tasks"), ["lang", "source"]).select("lang", "source", "term", "tasks", share(F.col("n"), F.col("total")).alias("p"), share(F.col("n_lang"), F.col("lang_total")).alias("q"))
 
     # Over all terms of a source against the other's share of an absent term: one sum for each distinct count.
     levels = kept.groupBy("lang", "source", "n").agg(F.count("*").alias("terms"))
@@ -123,8 +124,6 @@ def source_divergence(docs: DataFrame, lang_column: str = "lang", source_column:
     plain = levels.join(others, "lang").groupBy("lang", "source", "item").agg(F.sum(F.col("terms") * gap(F.col("p"), F.col("absent"))).alias("value"))
 
     # What the other's own terms change about that.
-    tasks = n_parts(docs)
-
     def compare(key: tuple, table: pa.Table, about: pa.Table) -> pa.Table:
         about = about.sort_by("source").combine_chunks()
         names, absent, p = about["source"].combine_chunks(), np.asarray(about["absent"]), np.asarray(table["p"])
@@ -143,8 +142,8 @@ def source_divergence(docs: DataFrame, lang_column: str = "lang", source_column:
         columns = pa.array([key[0].as_py()] * value.size, pa.string()), names.take(pa.array(a)), names.take(pa.array(present[b])), pa.array(value.ravel())
         return pa.table(list(columns), ["lang", "source", "item", "value"])
 
-    dealt = shares.select("lang", F.pmod(F.xxhash64("term"), F.lit(tasks)).alias("task"), "term", "source", "p").groupBy("lang", "task")
-    about = groups.filter("v > 0").select("lang", "source", "absent", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(tasks - 1).cast("long"))).alias("task")).groupBy("lang", "task")
+    dealt = shares.select("lang", F.pmod(F.xxhash64("term"), "tasks").alias("task"), "term", "source", "p").groupBy("lang", "task")
+    about = groups.filter("v > 0").select("lang", "source", "absent", F.explode(F.sequence(F.lit(0).cast("long"), F.col("tasks") - 1)).alias("task")).groupBy("lang", "task")
     changes = dealt.cogroup(about).applyInArrow(compare, "lang string, source string, item string, value long")
     every = groups.select("lang", "source").join(others.select("lang", "item"), "lang").withColumn("value", F.lit(0))
     pairs = plain.union(changes).union(every.select("lang", "source", "item", "value")).filter("source != item").groupBy("lang", "source", "item").agg(F.sum("value").alias("value"))
