@@ -52,6 +52,13 @@ def parse_number(c: str | Column, pattern: str = PLAIN_NUMBER, to: str = "double
     return F.when(s.rlike(pattern), s.try_cast(to))
 
 
+def parse_dollars(c: str | Column) -> Column:
+    """``$1,234.50`` or a plain number as an exact decimal of whole cents; anything else becomes null."""
+    text = strip_ws(c)
+    grouped = text.rlike(r"^-?\$?([0-9]{1,3}(,[0-9]{3})+|[0-9]+)(\.[0-9]+)?$")
+    return F.when(grouped, F.regexp_replace(text, "[$,]", "").try_cast("decimal(24,2)"))
+
+
 def coerce_numeric(c: str | Column, to: str = "double") -> Column:
     """Text to number with junk becoming null; integers truncate (via double)."""
     s = strip_ws(col_of(c).cast("string"))

@@ -211,7 +211,8 @@ def poisson_fit(df: DataFrame, col: str | Column, rate: str = "sample_mean", nam
 
 def break_even(df: DataFrame, cost: str | Column, revenue: str | Column, keep: Sequence[str] = ()) -> DataFrame:
     """Profit per row and its side of the revenue = cost line
-    (1 above, 0 on, -1 below); rows missing either amount are dropped."""
-    c, r = col_of(cost).cast("double"), col_of(revenue).cast("double")
+    (1 above, 0 on, -1 below); rows missing either amount are dropped.
+    Decimal amounts give an exact profit."""
+    c, r = col_of(cost), col_of(revenue)
     src = df.filter(c.isNotNull() & r.isNotNull())
     return src.select(*keep, c.alias("cost"), r.alias("revenue"), (r - c).alias("profit"), F.signum(r - c).cast("int").alias("side"))

@@ -13,8 +13,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessellate.functions.scalars import parse_dollars
 from tessellate.operators.aggregate import runtime_by_country, top_rated_by_year_genre
 from tessellate.operators.cleaning import dedupe, normalize_lists
+from tessellate.operators.stats import break_even
 from tessellate.sources.io import split_with_rejects, table, write_delimited
 
 FIELDS = ["imdbID", "title", "year", "runtime", "genre", "released", "imdbRating", "imdbVotes", "country"]
@@ -144,3 +146,21 @@ k AS (SELECT substring(released, 1, 4) AS yr,
         AND regexp_full_match(released, '[0-9]{4}-[0-9]{2}-[0-9]{2}'))
 SELECT yr || '_' || g AS year_genre, COUNT(*) AS films FROM k WHERE g <> '' GROUP BY 1
 """
+
+
+def film_break_even(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Profit of every film with a known budget and revenue (``film_budgets``), and whether it
+    earned more than it cost (side 1), less (-1) or exactly as much (0)."""
+    films = table(spark, base_dir, "film_budgets")
+    return break_even(films, parse_dollars("budget"), parse_dollars("revenue"), keep=["film_id", "title", "genre"])
+
+
+FILM_BREAK_EVEN_SQL = r"""
+WITH amounts AS (
+  SELECT film_id, title, genre,
+         TRY_CAST(regexp_replace(trim(budget), '[$,]', '', 'g') AS DECIMAL(24,2)) AS cost,
+         TRY_CAST(regexp_replace(trim(revenue), '[$,]', '', 'g') AS DECIMAL(24,2)) AS revenue
+  FROM film_budgets)
+SELECT *, revenue - cost AS profit, CAST(sign(revenue - cost) AS INTEGER) AS side
+FROM amounts WHERE cost IS NOT NULL AND revenue IS NOT NULL
+"""

@@ -12,12 +12,27 @@ from pyspark.sql import functions as F
 
 from tessellate.functions.scalars import exact_mean, line_amount, year_month
 from tessellate.operators.aggregate import top_by_distinct
+from tessellate.operators.baskets import association_rules
 from tessellate.operators.ranking import ranked_top, top_customers, top_invoices
-from tessellate.sources.io import table, write_results
+from tessellate.sources.io import read_csv, table, write_results
 
 COLUMNS = ["InvoiceNo", "StockCode", "Description", "Quantity", "InvoiceDate", "UnitPrice", "CustomerID", "Country"]
 
 
+INVOICE_SCHEMA = "InvoiceNo string, StockCode string, Description string, Quantity int, InvoiceDate timestamp, UnitPrice double, CustomerID bigint, Country string"
+
+
+def import_invoices(spark: SparkSession, path: str) -> DataFrame:
+    """Typed invoice lines from the raw CSV exports in a folder.
+
+    Every file has its own header line. Descriptions keep their case, quotes,
+    line breaks and outer spaces, and an empty one is not a missing one.
+    Dates are ISO timestamps; those without an offset are in the session's
+    time zone.
+    """
+    return read_csv(spark, path, INVOICE_SCHEMA, multi_line=True)
+
+
 def _lines(spark: SparkSession, base_dir: str, *cols: str) -> DataFrame:
     return table(spark, base_dir, "invoice_lines").select(*cols)
 
@@ -295,3 +310,9 @@ def customer_cohort_retention(spark: SparkSession, base_dir: str) -> DataFrame:
     whole = active.filter("months_since = 0").select("first", F.col("customers").alias("all"))
     cohort = F.format_string("%04d-%02d", F.expr("first DIV 12").cast("int"), F.col("first") % 12 + 1)
     return active.join(whole, "first").select(cohort.alias("cohort"), "months_since", "customers", (F.col("customers") / F.col("all")).alias("retention"))
+
+
+def product_association_rules(spark: SparkSession, base_dir: str, min_support: float = 0.05, min_confidence: float = 0.5) -> DataFrame:
+    """Which products are bought together: rules over the distinct descriptions on each invoice, cancelled lines left out."""
+    sold = _lines(spark, base_dir, "InvoiceNo", "Description", "Quantity").filter("Quantity > 0")
+    return association_rules(sold, "InvoiceNo", "Description", min_support, min_confidence)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -21,22 +21,41 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType | str | None = None) -> DataFrame:
-    """CSV with a header line; typed by ``schema`` or, failing that, inferred.
+#: Stands for a missing field while a file is parsed; no text field holds it.
+_MISSING = "\x00\x01missing\x01\x00"
 
-    Doubled quotes inside quoted fields are honoured (``escape='"'``).
-    Prefer an explicit schema: inference costs an extra pass over the data.
+
+def _fields(spark: SparkSession, multi_line: bool) -> DataFrameReader:
+    """A reader of quoted fields. Doubled quotes are one quote, outer spaces stay, and only an unquoted empty field is null."""
+    reader = spark.read.option("escape", '"').option("nullValue", _MISSING).option("emptyValue", "").option("maxCharsPerColumn", -1)
+    return reader.option("multiLine", multi_line)
+
+
+def read_csv(spark: SparkSession, path: str, schema: T.StructType | str | None = None, multi_line: bool = False) -> DataFrame:
+    """CSV with a header line in every file; typed by ``schema`` or, failing that, inferred.
+
+    Doubled quotes inside quoted fields are honoured, and a quoted empty field
+    is an empty text, an unquoted one null. With ``multi_line`` quoted fields
+    may hold line breaks; as a record can then only be told from the start of
+    its file, each file is read by one task, so large exports should come in
+    many files. Prefer an explicit schema: inference costs an extra pass over
+    the data.
     """
-    reader = spark.read.option("header", True).option("escape", '"').option("multiLine", False)
+    reader = _fields(spark, multi_line).option("header", True)
     if schema is not None:
         return reader.schema(schema).csv(path)
     return reader.option("inferSchema", True).csv(path)
 
 
-def read_delimited(spark: SparkSession, path: str, names: Sequence[str], sep: str = "\t") -> DataFrame:
-    """Headerless delimited text with caller-supplied column names (all text)."""
+def read_delimited(spark: SparkSession, path: str, names: Sequence[str], sep: str = "\t", multi_line: bool = False, line_sep: str | None = None) -> DataFrame:
+    """Headerless delimited text with caller-supplied column names (all text); quotes, nulls and ``multi_line`` as in :func:`read_csv`.
+
+    Records end at ``line_sep``. Without it the first line break of a file
+    tells, so name it where the first record may hold a line break itself.
+    """
     schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
-    return spark.read.option("header", False).option("sep", sep).option("escape", '"').schema(schema).csv(path)
+    reader = _fields(spark, multi_line).option("header", False).option("sep", sep)
+    return (reader.option("lineSep", line_sep) if line_sep else reader).schema(schema).csv(path)
 
 
 def tidy_header(name: str) -> str:
