@@ -222,35 +222,38 @@ def vocabulary(corpus: DataFrame, tokens: str = "tokens") -> DataFrame:
     return dense_ids(counts, [F.col("count").desc(), F.col("word").asc()]).select("word", "count", "id")
 
 
+def _list_key(values: Column) -> Column:
+    """128 bits that stand for a list: two hashes, the second one started differently."""
+    return F.struct(F.xxhash64(values), F.xxhash64(F.lit("second"), values))
+
+
 def encode_sequences(corpus: DataFrame, vocab: DataFrame, max_len: int = 20, tokens: str = "tokens", text: str = "text") -> DataFrame:
     """Each row's tokens as ``max_len`` word ids (unknown words dropped,
     truncated, zero-padded at the end) plus an attention mask.
 
-    Every distinct token list is exploded with its positions, joined to the
-    vocabulary by word and gathered back in order; rows pick up their
-    encoding by the token list. Spark broadcasts a small vocabulary itself.
+    Tokens travel to the vocabulary one by one under a short key of their
+    list, which equal lists share, and are gathered back in order; rows pick
+    up their encoding by that key. Spark broadcasts a small vocabulary itself.
     """
     vocab = vocab.select("word", F.col("id").cast("int").alias("_id"))
-    positions = corpus.select(F.col(tokens).alias("_toks")).distinct().select("_toks", F.posexplode("_toks").alias("_pos", "word"))
-    found = positions.join(vocab, "word").groupBy("_toks").agg(F.array_sort(F.collect_list(F.struct("_pos", "_id"))).alias("_hits"))
-    encoded = found.select("_toks", F.slice(F.col("_hits._id"), 1, max_len).alias("_ids"))
-    joined = corpus.join(encoded, corpus[tokens] == encoded["_toks"], "left")
+    keyed = corpus.select(F.col(text).alias("text"), F.col(tokens).alias("_toks"), _list_key(F.col(tokens)).alias("_key"))
+    found = keyed.select("_key", F.posexplode("_toks").alias("_pos", "word")).join(vocab, "word").groupBy("_key").agg(F.array_sort(F.collect_set(F.struct("_pos", "_id"))).alias("_hits"))
+    encoded = found.select("_key", F.slice(F.col("_hits._id"), 1, max_len).alias("_ids"))
+    joined = keyed.select("text", "_key").join(encoded, "_key", "left")
     ids = F.coalesce(F.col("_ids"), F.array().cast("array<int>"))
     pad = F.array_repeat(F.lit(0), F.lit(max_len) - F.size(ids))
-    return joined.select(
-        F.col(text).alias("text"), F.concat(ids, pad).alias("ids"), F.concat(F.array_repeat(F.lit(1), F.size(ids)), pad).alias("mask")
-    )
+    return joined.select("text", F.concat(ids, pad).alias("ids"), F.concat(F.array_repeat(F.lit(1), F.size(ids)), pad).alias("mask"))
 
 
 def decode_sequences(df: DataFrame, vocab: DataFrame, ids: str = "ids", text: str = "text") -> DataFrame:
     """Id sequences back to space-joined words: 0 is padding and skipped, an
-    unknown id becomes ``?``. Each distinct sequence is joined to the vocabulary once."""
+    unknown id becomes ``?``. Ids travel to the vocabulary under a short key of their sequence."""
     vocab = vocab.select(F.col("id").cast("int").alias("_id"), "word")
-    positions = df.select(F.col(ids).alias("_seq")).distinct().select("_seq", F.posexplode("_seq").alias("_pos", "_id")).filter("_id != 0")
-    named = positions.join(vocab, "_id", "left").select("_seq", F.struct("_pos", F.coalesce("word", F.lit("?")).alias("word")).alias("_word"))
-    decoded = named.groupBy("_seq").agg(F.array_join(F.array_sort(F.collect_list("_word"))["word"], " ").alias("_decoded"))
-    joined = df.join(decoded, df[ids] == decoded["_seq"], "left")
-    return joined.select(F.col(text).alias("text"), F.coalesce("_decoded", F.lit("")).alias("decoded"))
+    keyed = df.select(F.col(text).alias("text"), F.col(ids).alias("_seq"), _list_key(F.col(ids)).alias("_key"))
+    positions = keyed.select("_key", F.posexplode("_seq").alias("_pos", "_id")).filter("_id != 0")
+    named = positions.join(vocab, "_id", "left").select("_key", F.struct("_pos", F.coalesce("word", F.lit("?")).alias("word")).alias("_word"))
+    decoded = named.groupBy("_key").agg(F.array_join(F.array_sort(F.collect_set("_word"))["word"], " ").alias("_decoded"))
+    return keyed.select("text", "_key").join(decoded, "_key", "left").select("text", F.coalesce("_decoded", F.lit("")).alias("decoded"))
 
 
 # ---------------------------------------------------------------- entities and sentiment
