@@ -4,12 +4,15 @@ numbers, correlations, a normality test and a Poisson fit."""
 from __future__ import annotations
 
 import math
+from bisect import bisect_right
 from collections.abc import Sequence
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessellate.functions.scalars import col_of
+from tessellate.session import cut_lineage
 
 
 def histogram(df: DataFrame, col: str | Column, bins: int = 30) -> DataFrame:
@@ -74,32 +77,48 @@ def density(df: DataFrame, col: str | Column, points: int = 200) -> DataFrame:
     )
 
 
+def exact_quantiles(values: DataFrame, shares: Sequence[float]) -> list[float | None]:
+    """Quantiles of the column ``v`` by linear interpolation; null without values.
+
+    Distinct values are counted and sorted by ranges. The ranges' totals, one
+    number each, tell which of them hold the wanted positions, and only these
+    are looked through, so no task sees more than one range.
+    """
+    counts = cut_lineage(values.groupBy("v").agg(F.count("*").alias("n")).orderBy("v")).withColumn("part", F.spark_partition_id())
+    totals = sorted(counts.groupBy("part").agg(F.sum("n")).collect())
+    ends = list(accumulate(n for _, n in totals))
+    if not ends:
+        return [None] * len(shares)
+    positions = [(ends[-1] - 1) * share for share in shares]
+    ranks = {rank for at in positions for rank in (math.floor(at), math.ceil(at))}
+    places = {rank: bisect_right(ends, rank) for rank in ranks}
+    last = F.sum("n").over(Window.partitionBy("part").orderBy("v"))
+    within = counts.filter(F.col("part").isin([totals[i][0] for i in set(places.values())])).withColumn("last", last)
+    holds = [(F.col("part") == totals[i][0]) & F.lit(rank - ends[i] + totals[i][1]).between(F.col("last") - F.col("n"), F.col("last") - 1) for rank, i in places.items()]
+    found = within.select("v", F.explode(F.array_compact(F.array(*(F.when(test, rank) for rank, test in zip(places, holds))))).alias("rank")).collect()
+    at_rank = {row.rank: row.v for row in found}
+    low, high = ([at_rank[turn(at)] for at in positions] for turn in (math.floor, math.ceil))
+    return [a if a == b else a * (math.ceil(at) - at) + b * (at - math.floor(at)) for at, a, b in zip(positions, low, high)]
+
+
 def box_summary(df: DataFrame, col: str | Column, approximate: bool = False, accuracy: int = 10000) -> DataFrame:
     """Quartiles by linear interpolation, whiskers at the furthest values
     within 1.5 IQR of the quartiles, and the number of values outside them.
 
-    ``percentile`` keeps one counter per distinct value, not per row;
-    ``approximate`` swaps in ``percentile_approx`` for unbounded domains.
+    ``approximate`` swaps in ``percentile_approx``, which needs no sort.
     """
     values = df.select(col_of(col).cast("double").alias("v")).filter(F.col("v").isNotNull())
-    probs = F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))
-    pct = F.percentile_approx("v", probs, accuracy) if approximate else F.percentile("v", probs)
-    q = values.agg(pct.alias("_q")).select(
-        F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3")
-    )
-    q = q.withColumn("_iqr", F.col("q3") - F.col("q1"))
-    lo_lim = F.col("q1") - 1.5 * F.col("_iqr")
-    hi_lim = F.col("q3") + 1.5 * F.col("_iqr")
-    whiskers = values.crossJoin(F.broadcast(q)).agg(
-        F.min(F.when(F.col("v") >= lo_lim, F.col("v"))).alias("lower_whisker"),
-        F.max(F.when(F.col("v") <= hi_lim, F.col("v"))).alias("upper_whisker"),
-    )
-    counted = values.crossJoin(F.broadcast(whiskers)).agg(
-        F.count_if((F.col("v") < F.col("lower_whisker")) | (F.col("v") > F.col("upper_whisker"))).cast("bigint").alias("outliers")
-    )
-    return q.crossJoin(whiskers).crossJoin(counted).select(
-        "q1", "median", "q3", "lower_whisker", "upper_whisker", "outliers"
-    )
+    shares = [0.25, 0.5, 0.75]
+    if approximate:
+        found = values.agg(F.percentile_approx("v", F.array(*map(F.lit, shares)), accuracy)).first()[0] or [None] * 3
+    else:
+        found = exact_quantiles(values, shares)
+    q1, median, q3 = (F.lit(q).cast("double") for q in found)
+    low, high = q1 - 1.5 * (q3 - q1), q3 + 1.5 * (q3 - q1)
+    v = F.col("v")
+    return values.agg(
+        F.min(F.when(v >= low, v)).alias("lower_whisker"), F.max(F.when(v <= high, v)).alias("upper_whisker"), F.count_if((v < low) | (v > high)).alias("outliers")
+    ).select(q1.alias("q1"), median.alias("median"), q3.alias("q3"), "lower_whisker", "upper_whisker", "outliers")
 
 
 def correlation_matrix(df: DataFrame, cols: Sequence[str], names: tuple[str, str, str] = ("col_a", "col_b", "correlation")) -> DataFrame:

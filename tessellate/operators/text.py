@@ -123,27 +123,24 @@ def numeronym_counts(df: DataFrame, text: str = "value", min_count: int = 1) ->
     return counts.filter(F.col("count") >= min_count) if min_count > 1 else counts
 
 
-def kmer_counts(df: DataFrame, seq: str = "value", ks: Iterable[int] = (2, 3, 4), chunk: int = 4096) -> DataFrame:
+def kmer_counts(df: DataFrame, seq: str = "value", ks: Iterable[int] = (2, 3, 4), chunk: int = 128) -> DataFrame:
     """Count overlapping substrings of each length in ``ks`` within each line.
 
     Lines are stripped of surrounding characters at most U+0020; substrings
     never cross lines; case and every character count. Long lines are cut
     into chunks of ``chunk`` start positions that overlap by ``max(ks) - 1``
-    characters, so each occurrence is produced exactly once and a very long
-    line never makes ``substring`` quadratic or a single task huge.
+    characters, so each occurrence is produced exactly once. Finding a position
+    in a text takes longer the further it lies from the start, so chunks are
+    short, and one pass over the line cuts them all.
     """
     ks = sorted(set(int(k) for k in ks))
     kmax = ks[-1]
     line = strip_control(F.col(seq)).alias("_s")
     lines = df.select(line).filter(F.length("_s") >= ks[0])
-    n_chunks = F.floor((F.length("_s") - 1) / chunk).cast("int")
-    # Lines that fit in one chunk skip the chunking expression.
-    pieces = F.when(F.length("_s") <= chunk, F.array(F.col("_s"))).otherwise(
-        F.transform(
-            F.sequence(F.lit(0), n_chunks),
-            lambda c: F.substring(F.col("_s"), c * chunk + 1, chunk + kmax - 1),
-        )
-    )
+    # Each match is a chunk; what follows it is looked at and stays for the next one.
+    cut = F.lit(f"(?s)(.{{1,{chunk}}})(?=(.{{0,{kmax - 1}}}))")
+    overlapping = F.zip_with(F.regexp_extract_all("_s", cut, 1), F.regexp_extract_all("_s", cut, 2), lambda a, b: F.concat(a, b))
+    pieces = F.when(F.length("_s") <= chunk, F.array("_s")).otherwise(overlapping)
     chunks = lines.select(F.explode(pieces).alias("_c"))
     per_k = chunks.select("_c", F.explode(F.array(*[F.lit(k) for k in ks])).alias("_k"))
     # Start positions inside a chunk: 1 .. min(chunk, len - k + 1).
@@ -259,25 +256,44 @@ def decode_sequences(df: DataFrame, vocab: DataFrame, ids: str = "ids", text: st
 # ---------------------------------------------------------------- entities and sentiment
 
 
-def _mention_pattern(name: str) -> str:
-    return r"(?i)(?<![\p{L}\p{N}])\Q" + name + r"\E(?![\p{L}\p{N}])"
-
+_IN_WORD = r"[\p{L}\p{N}]"
 
-def entity_mentions(df: DataFrame, text: str, gazetteer: Sequence[str] = DEFAULT_GAZETTEER) -> DataFrame:
-    """Mentions per name over all texts: every case-insensitive occurrence
-    not preceded or followed by a letter or digit. One pass, one counter per
-    name (the gazetteer is a short parameter list)."""
-    src = df.filter(F.col(text).isNotNull())
-    sums = src.agg(
-        *[F.sum(F.regexp_count(F.col(text), F.lit(_mention_pattern(n)))).cast("bigint").alias(f"_{i}") for i, n in enumerate(gazetteer)]
-    )
-    names = F.array(
-        *[F.struct(F.lit(n).alias("org"), F.col(f"_{i}").alias("mentions")) for i, n in enumerate(gazetteer)]
-    )
-    return sums.select(F.explode(names).alias("_e")).select("_e.org", "_e.mentions")
 
+def entity_mentions(df: DataFrame, text: str, names: Sequence[str] | DataFrame = DEFAULT_GAZETTEER) -> DataFrame:
+    """Mentions per name (``org``) over all texts, names without any included.
 
-def top_entities(df: DataFrame, text: str, gazetteer: Sequence[str] = DEFAULT_GAZETTEER, k: int = 5) -> DataFrame:
+    A mention is an occurrence of the name, whatever its case, that no letter
+    or digit precedes or follows. ``names``, a list or a table with a column
+    ``org``, may be long: every run of as many words as some name has is
+    looked up in the names' table, so the time hardly depends on their number.
+    A name needs a letter or digit to be found.
+    """
+    if not isinstance(names, DataFrame):
+        names = df.sparkSession.range(1).select(F.explode(F.lit(list(names))).alias("org"))
+    parts = lambda i: F.regexp_extract(F.lower("org"), rf"(?s)^([^\p{{L}}\p{{N}}]*)(.*?)([^\p{{L}}\p{{N}}]*)$", i)
+    keyed = names.select("org", parts(1).alias("_head"), parts(2).alias("_run"), parts(3).alias("_tail")).filter("_run != ''")
+    lengths = [r.n for r in keyed.select(F.regexp_count("_run", F.lit(_IN_WORD + "+")).alias("n")).distinct().collect()]
+
+    # Words and what stands between them take turns; the text is framed so that it starts and ends between words.
+    pieces = F.regexp_extract_all(F.concat(F.lit("\n"), F.lower(text), F.lit("\n")), F.lit(rf"{_IN_WORD}+|[^\p{{L}}\p{{N}}]+"), 0)
+    source = df.filter(F.col(text).isNotNull()).select(pieces.alias("_p"))
+
+    def runs(n: int) -> Column:
+        starts = F.when(F.size("_p") > 2 * n, F.sequence(F.lit(2), F.size("_p") - 2 * n + 1, F.lit(2)))
+        run = lambda i: F.struct(F.get("_p", i - 2).alias("before"), F.array_join(F.slice("_p", i, 2 * n - 1), "").alias("_run"), F.get("_p", i + 2 * n - 2).alias("after"))
+        return F.transform(F.coalesce(starts, F.array().cast("array<int>")), run)
+
+    found = source.select(F.explode(F.flatten(F.array(*map(runs, lengths)))).alias("_f")).select("_f.*") if lengths else None
+    if found is None:
+        return names.select("org", F.lit(0).cast("bigint").alias("mentions"))
+    # A name's own outer marks must be there, with no word right beyond them.
+    framed = lambda side, mark, test: (F.col(mark) == "") | (test(F.col(side), F.col(mark)) & (F.length(side) > F.length(mark)))
+    hits = found.join(keyed, "_run").filter(framed("before", "_head", F.endswith) & framed("after", "_tail", F.startswith))
+    counts = hits.groupBy("org").agg(F.count("*").alias("mentions"))
+    return names.join(counts, "org", "left").select("org", F.coalesce("mentions", F.lit(0)).alias("mentions"))
+
+
+def top_entities(df: DataFrame, text: str, gazetteer: Sequence[str] | DataFrame = DEFAULT_GAZETTEER, k: int = 5) -> DataFrame:
     """The ``k`` names with the most mentions (names never mentioned are not ranked)."""
     counts = entity_mentions(df, text, gazetteer).filter(F.col("mentions") > 0)
     return ranked_top(counts, [F.col("mentions").desc(), F.col("org").asc()], k)
