@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessellate.functions.scalars import strip_ws
+from tessellate.functions.scalars import col_of, strip_ws
 
 
 def table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -211,34 +211,17 @@ def write_results(results: Mapping[str, tuple[DataFrame, Sequence[str]]], path:
     ``results`` maps a section title to ``(frame, order columns)``. Each
     section gets a header line of column names followed by its rows as CSV;
     sections are stored as ``section=<n>`` partitions in the given order.
-    The rows never pass through the driver.
+    One sort by ranges orders all sections, so a large one is written by many
+    tasks, in files whose names follow the order of their rows.
     """
-    parts = []
-    for idx, (title, (df, order_cols)) in enumerate(results.items()):
-        header = df.sparkSession.createDataFrame(
-            [(idx, title, 0, ",".join(df.columns))], "section int, title string, line long, value string"
-        )
-        w_rows = df.select(
-            F.lit(idx).alias("section"),
-            F.lit(title).alias("title"),
-            (F.row_number().over(_order_window(order_cols or df.columns))).cast("long").alias("line"),
-            F.to_csv(F.struct(*[F.col(c) for c in df.columns])).alias("value"),
-        )
-        parts += [header, w_rows]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    (
-        out.repartition("section")
-        .sortWithinPartitions("section", "line")
-        .select("section", F.concat_ws("\t", F.col("title"), F.col("value")).alias("value"))
-        .write.mode(mode)
-        .partitionBy("section")
-        .text(path)
-    )
-
-
-def _order_window(cols: Sequence[str | Column]):
-    from pyspark.sql import Window
-
-    return Window.orderBy(*[F.col(c) if isinstance(c, str) else c for c in cols])
+    out, order = None, ["section", "is_row"]
+    for n, (title, (df, order_cols)) in enumerate(results.items()):
+        by = {f"by_{n}_{i}": col_of(c) for i, c in enumerate(order_cols or df.columns)}
+        value = F.to_csv(F.struct(*[F.col(c) for c in df.columns]))
+        header = df.sparkSession.range(1).select(F.lit(n).alias("section"), F.lit(0).alias("is_row"), F.lit(f"{title}\t{','.join(df.columns)}").alias("value"))
+        rows = df.select(F.lit(n).alias("section"), F.lit(1).alias("is_row"), F.concat_ws("\t", F.lit(title), value).alias("value"), *(c.alias(name) for name, c in by.items()))
+        both = header.unionByName(rows, allowMissingColumns=True)
+        out = both if out is None else out.unionByName(both, allowMissingColumns=True)
+        order += by
+    if out is not None:
+        out.orderBy(*order).select("section", "value").write.mode(mode).partitionBy("section").text(path)

@@ -8,7 +8,9 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from tessellate.operators import text as T
+from tessellate.operators.features import category_index, one_hot_vectors
 from tessellate.operators.stats import box_summary, exact_quantiles
+from tessellate.sources.io import write_results
 
 
 def test_quantiles_equal_percentile(spark):
@@ -72,3 +74,28 @@ def test_sequences_of_long_texts(spark):
     assert Counter((r.text, tuple(i for i in r.ids if i)) for r in encoded.collect()) == expected
     decoded = T.decode_sequences(encoded, vocab)
     assert Counter(map(tuple, decoded.collect())) == Counter((text, " ".join(words[i - 1] for i in ids)) for text, ids in expected.elements())
+
+
+def test_report_sections_are_written_in_order_by_many_tasks(spark, tmp_path):
+    big = spark.range(20_000).select((F.col("id") * 7919 % 20_000).alias("n"), F.lit("a,b").alias("t")).repartition(8)
+    small = spark.createDataFrame([("y", None), ("x", 1.5)], "k string, v double")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        write_results({"Big": (big, ["n"]), "Small": (small, ["k"]), "None": (small.limit(0), [])}, f"{tmp_path}/r")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    lines = lambda n: [x for f in sorted((tmp_path / "r" / f"section={n}").glob("*.txt")) for x in f.read_text().splitlines()]
+    assert lines(0) == ["Big\tn,t", *(f'Big\t{i},"a,b"' for i in range(20_000))]
+    assert lines(1) == ["Small\tk,v", "Small\tx,1.5", "Small\ty,"] and lines(2) == ["None\tk,v"]
+    assert len(list((tmp_path / "r" / "section=0").glob("*.txt"))) > 1
+
+
+def test_one_hot_of_many_categories(spark):
+    values = spark.range(200_000).select(F.concat(F.lit("c"), F.lpad(F.col("id").cast("string"), 6, "0")).alias("c"))
+    index = category_index(values.union(values), "c")
+    assert index.agg(F.count("*"), F.min("index"), F.max("index")).first() == (200_000, 0, 199_999)
+    rows = spark.createDataFrame([("c000000", 1), ("c199999", 2), ("new", 3), (None, 4), ("c000007", 5)], "c string, id int")
+    found = {r.id: r.c_vector for r in one_hot_vectors(rows, "c", index).collect()}
+    assert {i: (v.size, v.indices.tolist(), v.values.tolist()) for i, v in found.items()} == {
+        1: (200_000, [0], [1.0]), 2: (200_000, [199_999], [1.0]), 3: (200_000, [], []), 4: (200_000, [], []), 5: (200_000, [7], [1.0])
+    }
