@@ -137,30 +137,47 @@ def from_base64(block: re.Match) -> Iterator[tuple[str, int, int]]:
                 yield text, start, block.end() if last == len(lines) - 1 else lines[last][1]
 
 
+def layers(text: str) -> Iterator[tuple[str, Locate]]:
+    """Texts that are encoded in this one, a part at a time, and where their characters come from."""
+    if "%" in text and PERCENT.search(text):
+        yield unescaped(text, PERCENT, unquote)
+    if "\\u" in text and UNICODE.search(text):
+        yield unescaped(text, UNICODE, from_escapes)
+    for block in BLOCK.finditer(text):
+        yield from ((decoded, lambda start, end, piece=(a, b): piece) for decoded, a, b in from_base64(block))
+
+
 def find_secrets(text: str) -> tuple[list[Span], list[Span]]:
-    """Secrets of the text as it stands, and all secrets with those of its encoded layers."""
-    whole: Locate = lambda start, end: (start, end)
-    base: list[Span] | None = None
-    found: list[Span] = []
-    seen, pending = {text}, [(text, whole)]
-    while pending:
-        layer, locate = pending.pop()
-        runs = list(LONG_RUN.finditer(layer))
-        spans = [(kind, *locate(start, end)) for kind, start, end in plain_secrets(layer, runs)]
-        found += spans
-        base = spans if base is None else base
-        inner: list[tuple[str, Locate]] = []
-        if "%" in layer and PERCENT.search(layer):
-            inner.append(unescaped(layer, PERCENT, unquote))
-        if "\\u" in layer and UNICODE.search(layer):
-            inner.append(unescaped(layer, UNICODE, from_escapes))
-        for block in BLOCK.finditer(layer):
-            inner += [(decoded, lambda start, end, piece=(a, b): piece) for decoded, a, b in from_base64(block)]
-        for decoded, within in inner:
-            if decoded and decoded not in seen:
-                seen.add(decoded)
-                pending.append((decoded, lambda start, end, within=within, outer=locate: outer(*within(start, end))))
-    return base or [], found
+    """Secrets of the text as it stands, and all secrets with those of its encoded layers.
+
+    A layer is dropped once it is read, only what it holds is remembered: a
+    layer that occurs again is reported at each of its places, and one inside
+    itself isn't opened again.
+    """
+    own = lambda layer: set(plain_secrets(layer, list(LONG_RUN.finditer(layer))))
+    key = lambda layer: (hash(layer), len(layer))
+    base = own(text)
+    held = {key(text): set(base)}
+    # The open layers from the outermost in, each with what is still to be unwrapped in it and its place in the one before.
+    opened: list[tuple[tuple[int, int], Iterator[tuple[str, Locate]], Locate]] = [(key(text), layers(text), lambda start, end: (start, end))]
+    inside = {key(text)}
+    while opened:
+        outer, inner, within = opened[-1]
+        decoded, place = next(inner, (None, within))
+        if decoded is None:
+            opened.pop()
+            inside.discard(outer)
+            if opened:
+                held[opened[-1][0]] |= {(kind, *within(start, end)) for kind, start, end in held[outer]}
+        elif decoded and key(decoded) not in inside:
+            found = key(decoded)
+            if found in held:
+                held[outer] |= {(kind, *place(start, end)) for kind, start, end in held[found]}
+            else:
+                held[found] = own(decoded)
+                inside.add(found)
+                opened.append((found, layers(decoded), place))
+    return sorted(base), sorted(held[key(text)])
 
 
 def scan(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
