@@ -1,20 +1,16 @@
 """Incremental, restartable jobs on Structured Streaming.
 
-Three patterns cover every incremental job here:
-
-* **Running totals per key** (:func:`run_keyed_totals`): a streaming
-  aggregation keeps the totals in Spark's state store, checkpointed in the
-  job's folder; each micro-batch's changed totals are upserted into a
-  persistent table as partition ``batch=<id>``, overwritten on replay, so a
-  restart neither loses nor double-counts rows. The current table is the
-  latest row per key; :func:`compact_totals` commits snapshots of it so
-  readers only merge the batches written since the last snapshot.
+Two patterns cover every incremental job here:
+
+* **Reduced tables** (:func:`run_reduced`): totals per key, or the best
+  record per key. Each micro-batch is reduced on its own and written as
+  partition ``batch=<id>``, so it costs only its own rows, no state grows in
+  the executors' memory, and a replayed batch overwrites its own output.
+  Readers reduce the batches together (:func:`current_table`);
+  :func:`compact` keeps their number small.
 * **Exactly-once append** (:func:`run_append`): the file sink records each
   committed batch in its own log, and readers of the folder see only
   committed files.
-* **Versioned merge** (:func:`run_versioned_merge`): each batch rebuilds the
-  next version of a keyed table from the last committed version plus the
-  batch, so replaying a batch rewrites the same version.
 
 No source or sink is ever passed through the driver. Progress lives in the
 job folder, which should sit under ``spark.checkpoint.dir`` on shared
@@ -27,14 +23,14 @@ import hashlib
 from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessellate.session import checkpoint_root
 
 # Bump when the layout of job folders changes, so old progress is not reused.
-STATE_LAYOUT = "v1"
+STATE_LAYOUT = "v2"
 
 
 def table_glob(base_dir: str, name: str) -> str:
@@ -85,83 +81,90 @@ def _run(writer, until_idle: bool = True) -> None:
             raise query.exception()
 
 
-# ---------------------------------------------------------------- running totals
+# ---------------------------------------------------------------- reduced tables
 
 
-def run_keyed_totals(
+Reduce = Callable[[DataFrame], DataFrame]
+
+
+def sum_per_key(keys: Sequence[str], values: Sequence[str]) -> Reduce:
+    """Reduction to one row per ``keys`` with the sums of ``values``, whose types are kept."""
+
+    def reduce(rows: DataFrame) -> DataFrame:
+        types = {f.name: f.dataType for f in rows.schema}
+        return rows.groupBy(*keys).agg(*[F.sum(v).cast(types[v]).alias(v) for v in values])
+
+    return reduce
+
+
+def run_reduced(
     stream: DataFrame,
-    keys: Sequence[str | Column],
-    aggs: Sequence[Column],
     folder: str,
+    reduce: Reduce,
+    prepare: Reduce | None = None,
+    side_outputs: Callable[[DataFrame, int], None] | None = None,
     until_idle: bool = True,
     on_batch: Callable[[int], None] | None = None,
 ) -> None:
-    """Maintain aggregates per key as rows arrive (no watermark, so late rows
-    always count). Returns when the available input is processed.
+    """Maintain ``reduce`` of all rows as they arrive, however late or in whatever batches.
+
+    ``reduce`` must keep its input's columns and give the same result when it
+    is applied to parts first and then to their results (sums, minima, first
+    records). ``prepare`` turns a batch into rows for it, and
+    ``side_outputs(batch, batch_id)`` may write more tables. Returns when the
+    available input is processed.
 
     ``on_batch(batch_id)`` runs after a batch's output is written and before
     Spark records the batch as done (for monitoring); if it raises, the
     batch is replayed on restart and overwrites its own output.
     """
-    totals = stream.groupBy(*keys).agg(*aggs)
-    updates_dir = f"{folder}/updates"
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        (
-            batch.withColumn("batch", F.lit(int(batch_id)).cast("long"))
-            .write.mode("overwrite")
-            .parquet(f"{updates_dir}/batch={int(batch_id)}")
-        )
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        if side_outputs is not None:
+            side_outputs(batch, int(batch_id))
+        reduce(prepare(batch) if prepare else batch).write.mode("overwrite").parquet(f"{folder}/updates/batch={int(batch_id)}")
         if on_batch is not None:
             on_batch(int(batch_id))
 
-    writer = (
-        totals.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{folder}/checkpoint")
-        .foreachBatch(upsert)
-    )
-    _run(writer, until_idle)
+    _run(stream.writeStream.option("checkpointLocation", f"{folder}/checkpoint").foreachBatch(apply), until_idle)
 
 
-def _committed_snapshot(spark: SparkSession, folder: str) -> int | None:
+def _parts(spark: SparkSession, folder: str, schema: T.StructType) -> tuple[int, DataFrame | None, DataFrame | None]:
+    """Last batch in the newest committed snapshot (-1: none), that snapshot, and the later batches with their ``batch``."""
     commits = read_written(spark, f"{folder}/snapshot_commits", "upto long")
-    return None if commits is None else commits.agg(F.max("upto")).first()[0]
-
+    upto = -1 if commits is None else commits.agg(F.max("upto")).first()[0]
+    snapshot = None if upto < 0 else spark.read.schema(schema).parquet(f"{folder}/snapshots/upto={upto}")
+    batches = read_written(spark, f"{folder}/updates", T.StructType([*schema.fields, T.StructField("batch", T.LongType())]))
+    return upto, snapshot, None if batches is None else batches.filter(F.col("batch") > upto)
 
-def current_totals(spark: SparkSession, folder: str, keys: Sequence[str], values: Sequence[str], schema: T.StructType) -> DataFrame:
-    """The totals table: for each key the row of its latest batch.
 
-    Reads the latest committed snapshot plus only the batches after it, so
-    the cost does not grow with the age of the job.
-    """
-    upd_schema = T.StructType([*schema.fields, T.StructField("batch", T.LongType())])
-    updates = read_written(spark, f"{folder}/updates", upd_schema)
-    if updates is None:
+def current_table(spark: SparkSession, folder: str, reduce: Reduce, schema: T.StructType) -> DataFrame:
+    """The reduced table: the newest snapshot and the batches after it, reduced together."""
+    _, snapshot, batches = _parts(spark, folder, schema)
+    if batches is None:
         return spark.createDataFrame([], schema)
-    snap = _committed_snapshot(spark, folder)
-    if snap is not None:
-        base = spark.read.schema(upd_schema).parquet(f"{folder}/snapshots/upto={snap}")
-        updates = base.unionByName(updates.filter(F.col("batch") > F.lit(snap)))
-    latest = updates.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch")).alias("_v"))
-    return latest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
+    rows = batches.drop("batch")
+    return reduce(rows if snapshot is None else snapshot.unionByName(rows))
 
 
-def compact_totals(spark: SparkSession, folder: str, keys: Sequence[str], values: Sequence[str], schema: T.StructType) -> None:
-    """Write the current totals as a snapshot and commit it.
+def compact(spark: SparkSession, folder: str, reduce: Reduce, schema: T.StructType) -> None:
+    """Write the current table as a snapshot once the batches after the last one hold as many rows as it does.
 
-    The snapshot is visible only after its number is appended to
-    ``snapshot_commits``, so a crash while writing leaves the previous
-    snapshot in force. Re-running is harmless: it rewrites the same snapshot.
+    So a reader never reads more than about twice the table, and a row is
+    rewritten only when the rows have doubled. Older batches and snapshots
+    aren't read again; they stay until the folder's owner removes them. A
+    snapshot counts only after its number is appended to
+    ``snapshot_commits``, so a stop while writing leaves the previous one in
+    force.
     """
-    updates = read_written(spark, f"{folder}/updates", "batch long")
-    last = None if updates is None else updates.agg(F.max("batch")).first()[0]
-    if last is None or last == _committed_snapshot(spark, folder):
+    _, snapshot, batches = _parts(spark, folder, schema)
+    if batches is None:
         return
-    totals = current_totals(spark, folder, keys, values, schema)
-    totals.withColumn("batch", F.lit(int(last)).cast("long")).write.mode("overwrite").parquet(
-        f"{folder}/snapshots/upto={int(last)}"
-    )
-    spark.createDataFrame([(int(last),)], "upto long").write.mode("append").parquet(f"{folder}/snapshot_commits")
+    later = batches.agg(F.count(F.lit(1)).alias("rows"), F.max("batch").alias("last")).first()
+    if later["last"] is None or (snapshot is not None and later["rows"] < snapshot.count()):
+        return
+    current_table(spark, folder, reduce, schema).write.mode("overwrite").parquet(f"{folder}/snapshots/upto={later['last']}")
+    spark.createDataFrame([(later["last"],)], "upto long").write.mode("append").parquet(f"{folder}/snapshot_commits")
 
 
 # ---------------------------------------------------------------- exactly-once append
@@ -178,54 +181,3 @@ def run_append(stream: DataFrame, out_dir: str, folder: str, partition_by: Seque
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     _run(writer, until_idle)
-
-
-# ---------------------------------------------------------------- versioned merge
-
-
-def last_version(spark: SparkSession, folder: str, before: int | None = None) -> int | None:
-    """Largest committed version (below ``before`` when given)."""
-    commits = read_written(spark, f"{folder}/commits", "version long")
-    if commits is None:
-        return None
-    if before is not None:
-        commits = commits.filter(F.col("version") < before)
-    return commits.agg(F.max("version")).first()[0]
-
-
-def run_versioned_merge(
-    stream: DataFrame,
-    folder: str,
-    merge: Callable[[DataFrame | None, DataFrame], DataFrame],
-    side_outputs: Callable[[DataFrame, int], None] | None = None,
-    until_idle: bool = True,
-    on_batch: Callable[[int], None] | None = None,
-) -> None:
-    """Merge each batch into a keyed table kept as numbered versions.
-
-    ``merge(previous_or_None, batch)`` returns the next full version. A
-    version is visible once its number is appended to ``commits``; replaying
-    a batch recomputes the same version from the same predecessor.
-    """
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        prev_id = last_version(spark, folder, before=batch_id)
-        previous = spark.read.parquet(f"{folder}/table/v={prev_id}") if prev_id is not None else None
-        if side_outputs is not None:
-            side_outputs(batch, batch_id)
-        merged = merge(previous, batch)
-        merged.write.mode("overwrite").parquet(f"{folder}/table/v={batch_id}")
-        spark.createDataFrame([(int(batch_id),)], "version long").write.mode("append").parquet(f"{folder}/commits")
-        if on_batch is not None:
-            on_batch(int(batch_id))
-
-    writer = stream.writeStream.option("checkpointLocation", f"{folder}/checkpoint").foreachBatch(apply)
-    _run(writer, until_idle)
-
-
-def current_version(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
-    v = last_version(spark, folder)
-    if v is None:
-        return spark.createDataFrame([], schema)
-    return spark.read.parquet(f"{folder}/table/v={v}")

@@ -18,15 +18,14 @@ from tessellate.operators.cleaning import dedupe
 from tessellate.operators.text import word_pieces
 from tessellate.plans import films
 from tessellate.streaming.incremental import (
-    compact_totals,
-    current_totals,
-    current_version,
+    compact,
+    current_table,
     job_folder,
     read_stream,
     read_written,
     run_append,
-    run_keyed_totals,
-    run_versioned_merge,
+    run_reduced,
+    sum_per_key,
     table_glob,
 )
 
@@ -54,6 +53,14 @@ def _folder(spark, job, source, folder):
     return folder or job_folder(spark, job, source)
 
 
+def _totals(rows: DataFrame, folder: str, keys: list[str], on_batch=None) -> DataFrame:
+    """Sums of all other columns per key over everything that has arrived."""
+    reduce = sum_per_key(keys, [c for c in rows.columns if c not in keys])
+    run_reduced(rows, folder, reduce, on_batch=on_batch)
+    compact(rows.sparkSession, folder, reduce, rows.schema)
+    return current_table(rows.sparkSession, folder, reduce, rows.schema)
+
+
 # ---------------------------------------------------------------- word counts
 
 
@@ -65,10 +72,7 @@ def run_word_count(
     lines = read_stream(spark, source, BOOK_LINES, files_per_batch)
     pieces = lines.select(F.explode(word_pieces(F.col("value"))).alias("_p")).select(strip_control("_p").alias("word"))
     words = pieces.filter((F.col("word") != "") & ~F.substring("word", 1, 1).between("0", "9"))
-    run_keyed_totals(words, ["word"], [F.count(F.lit(1)).alias("count")], folder, on_batch=on_batch)
-    schema = T.StructType([T.StructField("word", T.StringType()), T.StructField("count", T.LongType())])
-    compact_totals(spark, folder, ["word"], ["count"], schema)
-    return current_totals(spark, folder, ["word"], ["count"], schema)
+    return _totals(words.withColumn("count", F.lit(1).cast("long")), folder, ["word"], on_batch)
 
 
 def word_count_stream(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -83,17 +87,8 @@ def run_continent_totals(spark: SparkSession, source: str, folder: str | None =
     """Case and death totals per continent maintained as reports arrive."""
     folder = _folder(spark, "continent-totals", source, folder)
     reports = read_stream(spark, source, DAILY_CASES, files_per_batch)
-    run_keyed_totals(
-        reports, ["continentExp"],
-        [F.sum("cases").cast("bigint").alias("total_cases"), F.sum("deaths").cast("bigint").alias("total_deaths")],
-        folder,
-    )
-    schema = T.StructType([
-        T.StructField("continentExp", T.StringType()), T.StructField("total_cases", T.LongType()),
-        T.StructField("total_deaths", T.LongType()),
-    ])
-    compact_totals(spark, folder, ["continentExp"], ["total_cases", "total_deaths"], schema)
-    return current_totals(spark, folder, ["continentExp"], ["total_cases", "total_deaths"], schema)
+    numbers = [F.col("cases").cast("long").alias("total_cases"), F.col("deaths").cast("long").alias("total_deaths")]
+    return _totals(reports.select("continentExp", *numbers), folder, ["continentExp"])
 
 
 def cases_continent_totals_stream(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -108,17 +103,8 @@ def run_daily_revenue(spark: SparkSession, source: str, folder: str | None = Non
     """Lines and exact revenue per invoice day, late lines included."""
     folder = _folder(spark, "daily-revenue", source, folder)
     lines = read_stream(spark, source, INVOICE_LINES, files_per_batch)
-    run_keyed_totals(
-        lines, [F.to_date("InvoiceDate").alias("day")],
-        [F.count(F.lit(1)).alias("lines"), F.sum(line_amount("Quantity", "UnitPrice")).alias("revenue")],
-        folder,
-    )
-    schema = T.StructType([
-        T.StructField("day", T.DateType()), T.StructField("lines", T.LongType()),
-        T.StructField("revenue", T.DecimalType(38, 6)),
-    ])
-    compact_totals(spark, folder, ["day"], ["lines", "revenue"], schema)
-    totals = current_totals(spark, folder, ["day"], ["lines", "revenue"], schema)
+    revenue = line_amount("Quantity", "UnitPrice").cast("decimal(38,6)").alias("revenue")
+    totals = _totals(lines.select(F.to_date("InvoiceDate").alias("day"), F.lit(1).cast("long").alias("lines"), revenue), folder, ["day"])
     return totals.select("day", "lines", F.round("revenue", 2).cast("double").alias("revenue"))
 
 
@@ -165,15 +151,17 @@ def run_catalogue_merge(
         _, bad = films.parse_catalogue(batch)
         bad.write.mode("overwrite").parquet(f"{folder}/rejects/batch={int(batch_id)}")
 
-    def merge(previous: DataFrame | None, batch: DataFrame) -> DataFrame:
-        records, _ = films.parse_catalogue(batch)
-        records = records.select(*CATALOGUE_COLUMNS)
-        both = records if previous is None else previous.select(*CATALOGUE_COLUMNS).unionByName(records)
-        return dedupe(both, ["imdbID", "year"], ["line_id"]).select(*CATALOGUE_COLUMNS)
+    def records(batch: DataFrame) -> DataFrame:
+        good, _ = films.parse_catalogue(batch)
+        return good.select(*CATALOGUE_COLUMNS)
+
+    def first_lines(rows: DataFrame) -> DataFrame:
+        return dedupe(rows, ["imdbID", "year"], ["line_id"])
 
-    run_versioned_merge(lines, folder, merge, quarantine, on_batch=on_batch)
+    run_reduced(lines, folder, first_lines, records, quarantine, on_batch=on_batch)
     schema = T.StructType([T.StructField("line_id", T.LongType())] + [T.StructField(c, T.StringType()) for c in CATALOGUE_COLUMNS[1:]])
-    return current_version(spark, folder, schema)
+    compact(spark, folder, first_lines, schema)
+    return current_table(spark, folder, first_lines, schema)
 
 
 def film_catalogue_merge(spark: SparkSession, base_dir: str) -> DataFrame:

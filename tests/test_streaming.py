@@ -108,6 +108,21 @@ def test_totals_read_from_snapshot(spark, sf, tmp_path):
     assert _rows(result) == _rows(cases.cases_continent_totals(spark, sf))
 
 
+def test_batches_write_only_their_own_rows(spark, tmp_path):
+    """Ten deliveries of one new and one known film: snapshots are written only when the later rows have doubled."""
+    line = lambda i, film: (i, f"{film},Title {i},2001,90,Drama,2001-01-01,7,10,Italy")
+    files = [[line(100 - n, "old"), line(n, f"new{n}")] for n in range(10)]
+    source, folder = str(tmp_path / "in"), str(tmp_path / "job")
+    for rows in files:
+        spark.createDataFrame(rows, "line_id long, value string").coalesce(1).write.mode("append").parquet(source)
+        result = jobs.run_catalogue_merge(spark, source, folder)
+    sizes = [spark.read.parquet(f"{folder}/updates/batch={n}").count() for n in range(10)]
+    assert sizes == [2] * 10
+    assert {r.imdbID: r.line_id for r in result.collect()} == {"old": 91} | {f"new{n}": n for n in range(10)}
+    snapshots = sorted(int(d.split("=")[1]) for d in os.listdir(f"{folder}/snapshots"))
+    assert snapshots == [0, 1, 3, 6]
+
+
 class _FailOnce:
     """Raises once, at the given batch, after that batch's output is written."""
 

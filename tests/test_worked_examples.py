@@ -75,9 +75,10 @@ def test_exact_numbers(spark, tmp_path):
 
 
 def test_late_file_counts_and_rewritten_table_starts_anew(spark, tmp_path):
-    totals = lambda folder: sum(r.n for r in incremental.current_totals(spark, folder, ["k"], ["n"], incremental.T.StructType.fromDDL("k string, n long")).collect())
-    run = lambda folder: incremental.run_keyed_totals(
-        incremental.read_stream(spark, f"{tmp_path}/in", incremental.T.StructType.fromDDL("k string")), ["k"], [F.count("*").alias("n")], folder
+    reduce = incremental.sum_per_key(["k"], ["n"])
+    totals = lambda folder: sum(r.n for r in incremental.current_table(spark, folder, reduce, incremental.T.StructType.fromDDL("k string, n long")).collect())
+    run = lambda folder: incremental.run_reduced(
+        incremental.read_stream(spark, f"{tmp_path}/in", incremental.T.StructType.fromDDL("k string")).withColumn("n", F.lit(1).cast("long")), folder, reduce
     )
     write = lambda: spark.createDataFrame([("a",), ("b",)], "k string").coalesce(1).write.mode("append").parquet(f"{tmp_path}/in")
     write()
@@ -93,10 +94,12 @@ def test_late_file_counts_and_rewritten_table_starts_anew(spark, tmp_path):
 
 
 def test_unreadable_commit_log_stops_the_job(spark, tmp_path):
-    assert incremental.last_version(spark, str(tmp_path)) is None
-    os.makedirs(f"{tmp_path}/commits")
-    with open(f"{tmp_path}/commits/part-0.parquet", "w") as file:
+    schema = incremental.T.StructType.fromDDL("k string, n long")
+    read = lambda: incremental.current_table(spark, str(tmp_path), incremental.sum_per_key(["k"], ["n"]), schema)
+    assert read().count() == 0
+    os.makedirs(f"{tmp_path}/snapshot_commits")
+    with open(f"{tmp_path}/snapshot_commits/part-0.parquet", "w") as file:
         file.write("made-up bytes that are no Parquet file")
     with pytest.raises(Exception) as error:
-        incremental.last_version(spark, str(tmp_path))
+        read()
     assert not isinstance(error.value, AnalysisException) or "PATH_NOT_FOUND" not in str(error.value)
