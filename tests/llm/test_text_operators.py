@@ -9,6 +9,7 @@ import hashlib
 import os
 import random
 import re
+import zlib
 
 import numpy as np
 import pytest
@@ -234,6 +235,68 @@ def test_archives_round_trip(spark, tmp_path):
     assert back[1].refers_to == back[0].record_id and bytes(back[5].payload) == payloads[5]
 
 
+def arc_file(records: list[tuple[bytes, bytes]], version: bytes = b"1", made: bytes = b"20240101000000") -> bytes:
+    """An ARC file made up for the tests: record lines without their length, and blocks."""
+    about = version + b" 0 Example\nURL IP-address Archive-date Content-type Archive-length\n"
+    parts = [b"filedesc://a.arc 0.0.0.0 %s text/plain %d\n" % (made, len(about)) + about]
+    return b"".join(parts + [b"%s %d\n%s\n" % (line, len(block), block) for line, block in records])
+
+
+def test_damaged_archives_keep_what_can_be_read(spark):
+    line = lambda i, date=b"20240102030405": b"http://a.example/%d 192.0.2.1 %s text/html" % (i, date)
+    page = b"HTTP/1.0 200 OK\nA: b\n\n<p>page</p>"
+    good = arc_file([(line(i), page) for i in range(3)])
+    noise = random.Random(3).randbytes(200_000)
+    long = gzip.compress(arc_file([(line(0), page), (line(1), noise)]))
+    cases = {
+        "cut gzip": (long[:100_000], ["http://a.example/0"], {"compressed data is cut short", "record is cut short"}),
+        "damaged gzip": (long[:150_000] + b"\xff" * 5000, None, None),
+        "version": (arc_file([(line(0), page)], b"7"), [], {"unknown version '7'"}),
+        "length": (good.replace(b"/1 192.0.2.1 20240102030405 text/html %d" % len(page), b"/1 192.0.2.1 20240102030405 text/html ten"), ["http://a.example/0", "http://a.example/2"], {"line states no length"}),
+        "too long": (good.replace(b"/1 192.0.2.1 20240102030405 text/html %d" % len(page), b"/1 192.0.2.1 20240102030405 text/html 99999"), ["http://a.example/0", "http://a.example/2"], {"record is cut short"}),
+        "no archive": (b"some made-up text", [], {"unknown version ''"}),
+        "empty": (b"", [], set()),
+    }
+    for name, (content, uris, faults) in cases.items():
+        rows = archives.convert(spark.createDataFrame([(bytearray(content),)], "content binary")).collect()
+        if uris is None:
+            assert any(r.fault for r in rows), name
+            continue
+        assert [r.uri for r in rows if r.fault is None] == uris and {r.fault for r in rows if r.fault} == faults, name
+        assert all(bytes(r.payload) == b"<p>page</p>" for r in rows if r.fault is None), name
+
+
+def test_written_archives_are_valid(spark, tmp_path):
+    html = b"HTTP/1.1 200 OK\r\n\r\n" + b"y" * 200
+    records = [(b"http://a.example/ 192.0.2.1 00000000000000 text/html", html), (b"http://b.example/ 192.0.2.1 20240102030405 text/html", html)]
+    records += [(b"dns:a.example 192.0.2.1 20240102030405 text/dns", b"20240102\na.example. 60 IN A 192.0.2.1\n"), (b"http://c.example/ 192.0.2.1 20240102030405 text/html", b"HTTP/1.1 200 OK\r\n\r\n\xff\xfe\x00")]
+    found = archives.with_revisits(archives.convert(spark.createDataFrame([(bytearray(arc_file(records)),)], "content binary")), F.col("uri"))
+    archives.write_warc(found.coalesce(1), f"{tmp_path}/warc")
+    (name,) = [n for n in os.listdir(f"{tmp_path}/warc") if n.startswith("part-")]
+    with open(f"{tmp_path}/warc/{name}", "rb") as file:
+        content = file.read()
+    members = []
+    while content:
+        reader = zlib.decompressobj(31)
+        members.append(reader.decompress(content))
+        content = reader.unused_data
+    heads = {re.search(rb"Target-URI: (\S+)", m)[1]: m for m in members}
+    assert len(members) == 4 and all(m.startswith(b"WARC/1.1\r\n") and m.endswith(b"\r\n\r\n") and b"WARC-Date: 20" in m for m in members)
+    assert b"WARC-Date: 2024-01-01T00:00:00Z" in heads[b"http://a.example/"]
+    assert b"WARC-Type: revisit" in heads[b"http://b.example/"] and b"WARC-Profile: http" in heads[b"http://b.example/"]
+    assert b"WARC-Type: resource" in heads[b"dns:a.example"] and b"Content-Type: text/dns" in heads[b"dns:a.example"]
+    back = {r.uri: r for r in archives.read_warc(spark, f"{tmp_path}/warc").collect()}
+    assert bytes(back["http://c.example/"].payload) == b"\xff\xfe\x00" and all(r.fault is None for r in back.values())
+    sources = {r.key: r.refers_to for r in archives.record_sources(archives.read_warc(spark, f"{tmp_path}/warc"), F.col("uri")).collect()}
+    assert sources == {"http://a.example/": None, "http://b.example/": "http://a.example/", "dns:a.example": None, "http://c.example/": None}
+
+
+def test_damaged_warc_files_keep_what_can_be_read():
+    record = lambda i, length: b"WARC/1.1\r\nWARC-Type: resource\r\nWARC-Record-ID: <%d>\r\nContent-Length: %s\r\n\r\ntext\r\n\r\n" % (i, length)
+    rows = list(archives.warc_records(record(0, b"4") + record(1, b"x") + record(2, b"4") + record(3, b"400")))
+    assert [(r[1], r[-1]) for r in rows] == [("<0>", None), ("<1>", "header states no length"), ("<2>", None), ("<3>", "record is cut short")]
+
+
 def test_pairs_at_the_threshold_are_found(spark):
     rng = random.Random(8)
     rows = []
