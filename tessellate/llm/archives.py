@@ -178,7 +178,7 @@ def with_revisits(records: DataFrame, order: Column, least_bytes: int = 100) ->
     to shared storage once and read from there, so archives are parsed once.
     """
     folder = scratch_path(records.sparkSession, "records")
-    records.withColumns({"_order": order, "_row": F.monotonically_increasing_id()}).write.parquet(folder)
+    records.withColumns({"_order": order, "_row": F.monotonically_increasing_id()}).write.option("compression", "zstd").parquet(folder)
     stored = records.sparkSession.read.parquet(folder)
     marks = stored.filter(F.octet_length("payload") >= least_bytes).select(F.struct("_order", "_row").alias("at"), "record_id", "payload_digest")
     first = marks.groupBy("payload_digest").agg(F.min(F.struct("at", "record_id")).alias("first"))
