@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tessellate.operators import models
 from tessellate.operators.stats import normality_statistic
 from tessellate.plans import passengers as P
 from tests.oracle import assert_matches
@@ -140,3 +141,9 @@ def test_model_comparison_beats_majority(spark, sf):
 def test_matches_sql_on_odd_rows(spark, data_root, fn, sql):
     odd = f"{data_root}/odd"
     assert_matches(fn(spark, odd), odd, sql)
+
+
+def test_deep_trees_keep_the_nodes_of_rows(spark):
+    rows = models.assemble(spark.range(40).selectExpr("cast(id AS double) AS x", "cast(id % 2 AS double) AS label"), ["x"])
+    for model in (models.fit_tree(rows, "label"), models.fit_forest(rows, "label", trees=3)):
+        assert model.getCacheNodeIds() and model.getMaxDepth() == 30
