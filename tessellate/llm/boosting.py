@@ -24,24 +24,23 @@ class Tree:
 
 @dataclass
 class Boosting:
-    """Logistic loss, Newton leaf values and exact splits over at most ``bins`` cut points a feature."""
+    """Logistic loss, Newton leaf values and exact splits over the cut points of each feature."""
 
     trees: int = 40
     depth: int = 3
     rate: float = 0.3
-    bins: int = 32
     ridge: float = 1.0
     base: float = 0.0
     grown: list[Tree] = field(default_factory=list)
 
-    def fit(self, x: np.ndarray, y: np.ndarray) -> Boosting:
-        share = (y.sum() + 1) / (len(y) + 2)
+    def fit(self, x: np.ndarray, y: np.ndarray, weight: np.ndarray, cuts: list[np.ndarray]) -> Boosting:
+        """Each row stands for ``weight`` equal ones; ``cuts`` has the ascending cut points of each feature."""
+        share = ((y * weight).sum() + 1) / (weight.sum() + 2)
         self.base = float(np.log(share / (1 - share)))
         margin = np.full(len(y), self.base)
-        cuts = [np.unique(np.quantile(column, np.linspace(0, 1, self.bins + 1)[1:-1], method="lower")) for column in x.T] if len(x) else []
         for _ in range(self.trees if len(np.unique(y)) > 1 else 0):
             p = 1 / (1 + np.exp(-margin))
-            tree = self._grow(x, y - p, p * (1 - p), cuts)
+            tree = self._grow(x, weight * (y - p), weight * p * (1 - p), cuts)
             margin += tree.predict(x, self.depth)
             self.grown.append(tree)
         return self
@@ -77,10 +76,10 @@ class Boosting:
         return 1 / (1 + np.exp(-margin))
 
 
-def precise_threshold(scores: np.ndarray, y: np.ndarray, precision: float) -> float:
-    """The lowest score from which on at least ``precision`` of the rows are class 1; above 1 if there is none."""
+def precise_threshold(scores: np.ndarray, y: np.ndarray, weight: np.ndarray, precision: float) -> float:
+    """The lowest score from which on at least ``precision`` of the rows, counted by ``weight``, are class 1; above 1 if there is none."""
     order = np.argsort(-scores, kind="stable")
-    share = np.cumsum(y[order]) / np.arange(1, len(y) + 1)
+    share = np.cumsum((y * weight)[order]) / np.cumsum(weight[order])
     last = np.append(np.diff(scores[order]) != 0, True)  # rows with equal scores are taken together
     good = np.flatnonzero((share >= precision) & last) if len(y) else []
     return float(scores[order][good[-1]]) if len(good) else 2.0

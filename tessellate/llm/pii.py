@@ -2,8 +2,8 @@
 
 Rules find mail and network addresses, payment cards and phone numbers whose
 format holds in full. Generators also propose looser, overlapping spans. Trees
-judge each by its format and the text around it. They learn from a sample of
-the corpus, in which what the rules find is rewritten in looser formats.
+judge each by its format and the text around it. They learn from the whole
+corpus, in which what the rules find is rewritten in looser formats.
 Spans above a threshold, calibrated on texts that the trees haven't seen, are
 added.
 """
@@ -17,13 +17,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessellate.llm.boosting import Boosting, precise_threshold
-from tessellate.llm.texts import Span, map_texts, sample_rows, span_list
+from tessellate.llm.texts import Span, map_texts, span_list
 from tessellate.llm.words import slices
-from tessellate.session import ship_package
+from tessellate.session import cut_lineage, ship_package
 
 KINDS = ("email", "ip", "card", "phone")
 DIGIT = re.compile("[0-9]")
@@ -216,33 +216,54 @@ def examples(text: str) -> Iterator[tuple[str, Span, bool]]:
                     yield changed, span, span == wanted
 
 
-def fit(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", most_rows: int = 4000, precision: float = 0.98) -> SpanModel:
-    """Train on the ``examples`` of at most ``most_rows`` texts that hold a digit or a sign of a mail address.
+def example_counts(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", bins: int = 32) -> tuple[DataFrame, list[np.ndarray]]:
+    """How often each kind of example occurs in all texts, and the cut points of each feature.
 
-    Two thirds of the texts train the trees; the others set each kind's
-    threshold so that ``precision`` of the accepted candidates are right.
-    Where the rules find nothing in these texts, nothing is ever added to them.
+    The cut points are quantiles of all examples. Each value is replaced by
+    the cut point that it reaches, infinity above the last one: trees that
+    split at cut points can't tell the two apart, and many examples become
+    equal. Returns ``held_out``, true for every third text; ``example``, its
+    features, 1 if it is personal data, and the number of its kind; and ``n``.
     """
-    telling = docs.filter(F.col(text_column).rlike(r"[0-9]{4}|[0-9]\.[0-9]|@|[\[(]at[\])]"))
-    width = N_FEATURES + 2
 
     def run(texts: list[str]) -> list[list]:
-        return [[[float(v) for place, s, personal in examples(text) for v in (*features(place, s), personal, KINDS.index(s[0]))] for text in texts]]
+        return [[[[*features(place, s), float(personal), float(KINDS.index(s[0]))] for place, s, personal in examples(text)] for text in texts]]
 
-    found = map_texts(sample_rows(telling, id_column, most_rows), run, "found array<double>", id_column, text_column)
     held_out = F.pmod(F.xxhash64(F.lit("calibration"), id_column), F.lit(3)) == 0
-    rows = [(r.test, np.array(r.found).reshape(-1, width)) for r in found.filter(F.size("found") > 0).select(held_out.alias("test"), "found").collect()]
-    train, test = (np.concatenate([np.zeros((0, width)), *(m for t, m in rows if t == part)]) for part in (False, True))
-    trees = Boosting().fit(train[:, :N_FEATURES], train[:, -2])
+    found = map_texts(docs, run, "found array<array<double>>", id_column, text_column)
+    counts = cut_lineage(found.select(held_out.alias("held_out"), F.explode("found").alias("example")).groupBy("held_out", "example").agg(F.count("*").alias("n")))
+    points = [i / bins for i in range(1, bins)]
+    quantiles = counts.filter(~F.col("held_out")).agg(*(F.percentile(F.col("example")[i], points, F.col("n")) for i in range(N_FEATURES))).first()
+    cuts = [np.unique(np.array(q or [], float)) for q in quantiles]
+
+    def reached(value: Column, cuts: np.ndarray) -> Column:
+        above = F.filter(F.array(*map(F.lit, cuts.tolist())).cast("array<double>"), lambda cut: cut >= value)
+        return F.coalesce(F.get(above, F.lit(0)), F.lit(float("inf")))
+
+    example = F.array(*(reached(F.col("example")[i], c) for i, c in enumerate(cuts)), *(F.col("example")[i] for i in (N_FEATURES, N_FEATURES + 1)))
+    return counts.select("held_out", example.alias("example"), "n").groupBy("held_out", "example").agg(F.sum("n").alias("n")), cuts
+
+
+def fit(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", precision: float = 0.98) -> SpanModel:
+    """Train on the ``examples`` of all texts, which Spark counts by their features.
+
+    Two thirds of the texts train the trees; the others set each kind's
+    threshold so that ``precision`` of the accepted candidates are right.
+    Where the rules find nothing in any text, nothing is ever added.
+    """
+    counts, cuts = example_counts(docs, id_column, text_column)
+    rows = np.array(sorted((r.held_out, *r.example, r.n) for r in counts.collect()), float).reshape(-1, N_FEATURES + 4)
+    train, test = (rows[rows[:, 0] == part, 1:] for part in (0, 1))
+    trees = Boosting().fit(train[:, :N_FEATURES], train[:, -3], train[:, -1], cuts)
     scores = trees.predict(test[:, :N_FEATURES])
-    of = {kind: test[:, -1] == i for i, kind in enumerate(KINDS)}
 
-    def threshold(scores: np.ndarray, personal: np.ndarray) -> float:
+    def threshold(scores: np.ndarray, personal: np.ndarray, n: np.ndarray) -> float:
         """Halfway down to the best rejected score, so that spans a little unlike those seen are still accepted."""
-        lowest = precise_threshold(scores, personal, precision)
+        lowest = precise_threshold(scores, personal, n, precision)
         return lowest if lowest > 1 else min(lowest, max(0.5, (lowest + scores[scores < lowest].max(initial=0)) / 2))
 
-    return SpanModel(trees, {kind: threshold(scores[rows], test[rows, -2]) for kind, rows in of.items()})
+    of = {kind: test[:, -2] == i for i, kind in enumerate(KINDS)}
+    return SpanModel(trees, {kind: threshold(scores[rows], test[rows, -3], test[rows, -1]) for kind, rows in of.items()})
 
 
 def find(docs: DataFrame, model: SpanModel | None = None, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

@@ -194,6 +194,14 @@ def test_personal_data_in_loose_formats_is_added(spark):
     assert model.extra_spans("number 1694893019 of the list", []) == []
 
 
+def test_personal_data_is_learned_from_all_texts(spark):
+    """Made-up addresses stand only in the last 300 of 4400 texts, by the hash of their id."""
+    ids = [r.id for r in spark.range(4400).orderBy(F.xxhash64("id")).collect()]
+    text = lambda at: f"write to jo.fox{at}@mail.example.org today" if at >= 4100 else f"order 1234 of {at} today"
+    model = pii.fit(spark.createDataFrame([(i, text(at)) for at, i in enumerate(ids)], "doc_id long, text string"))
+    assert model.extra_spans("write to ann.lee [at] mail.example.org today", []) == [("email", 9, 38)]
+
+
 def test_text_probabilities(docs, empty):
     found = by_id(scoring.text_probabilities(docs, F.col("doc_id") != 9))
     counts: dict = {}
