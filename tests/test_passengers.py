@@ -147,3 +147,20 @@ def test_deep_trees_keep_the_nodes_of_rows(spark):
     rows = models.assemble(spark.range(40).selectExpr("cast(id AS double) AS x", "cast(id % 2 AS double) AS label"), ["x"])
     for model in (models.fit_tree(rows, "label"), models.fit_forest(rows, "label", trees=3)):
         assert model.getCacheNodeIds() and model.getMaxDepth() == 30
+
+
+def test_few_neighbours_lie_within_the_distance_bound(spark):
+    rows = spark.range(20_000).selectExpr("id % 2 AS _qkey", "id AS _tkey", "cast(pmod(xxhash64(id, 'd'), 1000003) AS double) AS _d")
+    within = rows.join(models.distance_bounds(rows, 5), "_qkey").filter("_d <= _bound").groupBy("_qkey").count().collect()
+    assert len(within) == 2 and all(5 <= r["count"] <= 60 for r in within)
+    few = models.distance_bounds(rows.filter("_tkey < 4"), 5).collect()
+    assert len(few) == 2 and all(r._bound == math.inf for r in few)
+
+
+def test_neighbours_are_the_same_however_cells_are_joined(spark):
+    point = "cast(pmod(xxhash64(id, 'x'), 97) AS double) AS x", "cast(pmod(xxhash64(id, 'y'), 89) AS double) AS y"
+    rows = spark.range(600).selectExpr("id", *point, "cast(pmod(xxhash64(id), 2) AS int) AS label")
+    vote = lambda most: {r.id: r.predicted for r in models.knn_classify(
+        rows.filter("id % 3 > 0"), rows.filter("id % 3 = 0"), ["x", "y"], "label", "id", broadcast_cells=most).collect()}
+    sorted_join = vote(0)
+    assert len(sorted_join) == 200 and sorted_join == vote(500_000)
