@@ -12,6 +12,8 @@ from tessellate.llm.words import slices
 from tessellate.session import ship_package
 
 Span = tuple[str, int, int]
+#: Column types that ``map_texts`` returns. Left to Arrow, the type of a column without any value would differ from that of others.
+TYPES = {"string": pa.string(), "long": pa.int64(), "double": pa.float64(), "array<array<double>>": pa.list_(pa.list_(pa.float64()))}
 
 
 def map_texts(
@@ -24,17 +26,18 @@ def map_texts(
     """Apply ``function`` to runs of whole texts and return ``id_column`` and its columns.
 
     ``function`` gets texts of a few megabytes together, a null as an empty
-    text, and returns one sequence per field of ``fields`` (``name type, ...``).
+    text, and returns one sequence per field of ``fields`` (``name type, ...``,
+    with the types of ``TYPES``).
     """
     ship_package(docs.sparkSession)
     rows = docs.select(F.col(id_column).alias("_id"), F.col(text_column).cast("string").alias("_text"))
-    names = [field.split()[0] for field in fields.split(", ")]
+    names, types = zip(*((name, TYPES[kind]) for name, kind in map(str.split, fields.split(", "))))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at, texts in slices(batch["_text"]):
                 columns = function([t or "" for t in texts.to_pylist()])
-                yield pa.RecordBatch.from_arrays([batch["_id"].slice(at, len(texts)), *map(pa.array, columns)], ["_id", *names])
+                yield pa.RecordBatch.from_arrays([batch["_id"].slice(at, len(texts)), *map(pa.array, columns, types)], ["_id", *names])
 
     return rows.mapInArrow(run, f"_id {rows.schema['_id'].dataType.simpleString()}, {fields}").withColumnRenamed("_id", id_column)
 

@@ -52,6 +52,15 @@ def test_each_stage_decides_as_stated(spark, folder, texts):
     assert all(stage(spark, docs, folder).columns == docs.columns for _, stage in corpus_pipeline.STAGES[:-1])
 
 
+def test_personal_data_beside_long_texts_without_any(spark, folder):
+    """Long texts are looked at one by one, so that some looks find nothing to learn from; the address is made up."""
+    private, plain = "write to someone@mail.example today", "only words " * 400_000
+    rows = [(i, text, "en", None, None) for i, text in enumerate([private, plain, private, plain])]
+    for order in (rows, rows[1:]):
+        found = corpus_pipeline.personal_data_out(spark, spark.createDataFrame(order, SCHEMA).coalesce(1), folder).collect()
+        assert [r.text for r in found] == [r[1].replace("someone@mail.example", "<EMAIL>") for r in order]
+
+
 def test_whole_run(spark, folder, tmp_path):
     found = corpus_pipeline.run(spark, folder).collect()
     assert sorted(r.doc_id or 0 for r in found) == [0, 1, 3, 4]
