@@ -202,6 +202,15 @@ def test_personal_data_is_learned_from_all_texts(spark):
     assert model.extra_spans("write to ann.lee [at] mail.example.org today", []) == [("email", 9, 38)]
 
 
+def test_personal_data_is_found_beside_long_texts_without_any(spark):
+    """Each text is longer than those that are looked at together; the numbers and addresses are made up."""
+    plain = "only words " * 400_000
+    texts = [plain, "call +1 (217) 555-7713, " + plain, plain, None, "jo.fox@mail.example.org " + plain]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    found = by_id(pii.find(frame, pii.fit(frame)).drop("redacted"))
+    assert [found[i].rules for i in range(5)] == ["", "phone:5:22", "", "", "email:0:23"]
+
+
 def test_text_probabilities(docs, empty):
     found = by_id(scoring.text_probabilities(docs, F.col("doc_id") != 9))
     counts: dict = {}
